@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from refinery.functions.json import decode_json, encode_json
+from refinery.functions.numbers import lenient_number, strict_number
 from refinery.functions.text import clean_string_columns, clean_text
-from refinery.operators.join import join_prefixed
-from refinery.operators.rows import drop_duplicate_rows, stamp
+from refinery.operators.aggregate import exact_means, joined_means
+from refinery.operators.join import join_fact_wins, join_prefixed
+from refinery.operators.rows import drop_duplicate_rows, keep_present, stamp
 from refinery.plans.medallion import GoldSpec, gold_frame
 from refinery.plans.tables import read_table
 from refinery.sinks.tables import counting, write_counted
@@ -130,3 +132,72 @@ def events_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
                          StructField("event_type", StringType())])
     encoded = events.select(encode_json(events.columns).alias("value"))
     return encoded.select(decode_json("value", schema).alias("e")).select("e.*")
+
+
+def orders_customer_using_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders joined to customers by key name; the order's country survives."""
+    orders = read_table(spark, tables_dir, "orders").select(
+        F.col("o_custkey").alias("entity_id"), "o_orderkey", F.col("o_orderpriority").alias("country"))
+    customer = read_table(spark, tables_dir, "customer").select(
+        F.col("c_custkey").alias("entity_id"), F.col("c_nationkey").cast("string").alias("country"),
+        "c_mktsegment")
+    return join_fact_wins(orders, customer, "entity_id").select(
+        "entity_id", "o_orderkey", "country", "c_mktsegment")
+
+
+def encode_keyed_json(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """``key`` next to the compact JSON of ``columns``; null fields are left out."""
+    return df.select(key, encode_json(columns).alias("value"))
+
+
+def pairs_on_nullable_key(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """(o_orderkey, c_custkey) of every order and customer with equal non-null ``k``."""
+    return (orders.select("o_orderkey", "k").join(customers.select("c_custkey", "k"), "k")
+            .select("o_orderkey", "c_custkey"))
+
+
+def orders_by_nullable_priority(orders: DataFrame) -> DataFrame:
+    """Rows and exact mean price (1 decimal) per (p, o_orderstatus), nulls grouping together.
+
+    The mean counts only rows whose status is set and not ``P``.
+    """
+    price = F.when(F.col("o_orderstatus").isNotNull() & (F.col("o_orderstatus") != "P"),
+                   F.col("o_totalprice"))
+    return exact_means(orders, ["p", "o_orderstatus"], {"a": price}, digits=1,
+                       extra={"n": F.count(F.lit(1))}).select("p", "o_orderstatus", "n", "a")
+
+
+def clean_both_policies(docs: DataFrame, column: str = "source") -> DataFrame:
+    """``column`` cleaned with null as ``None`` and with null kept, per document."""
+    return docs.select("doc_id", clean_text(column).alias("clean_compat"),
+                       clean_text(column, null_as=None).alias("clean_null_safe"))
+
+
+def lenient_reading(df: DataFrame, text: str = "t") -> DataFrame:
+    """Per row: ``is_nan`` when the lenient number is NaN, ``v`` the number otherwise."""
+    n = lenient_number(text)
+    return df.select("event_id", F.coalesce(F.isnan(n), F.lit(False)).alias("is_nan"),
+                     F.when(~F.isnan(n), n).alias("v"))
+
+
+def rows_with_valid_measures(df: DataFrame, text: str = "t", other: str = "w") -> DataFrame:
+    """Rows whose strict number of ``text`` and whose ``other`` are both set and not NaN."""
+    parsed = df.select("event_id", strict_number(text).alias("v"), F.col(other).alias("w"))
+    return keep_present(parsed, ["v", "w"])
+
+
+def event_type_counts(events: DataFrame) -> DataFrame:
+    """Rows per event_type (null its own group); batch or streaming ``events``."""
+    return events.groupBy("event_type").agg(F.count(F.lit(1)).alias("n"))
+
+
+def events_customer_means(events: DataFrame, customer: DataFrame) -> DataFrame:
+    """Exact means (1 decimal) of event value and customer balance per type, segment, nation.
+
+    Each event pairs with every customer whose c_custkey equals its user_id;
+    ``events`` may be a stream, ``customer`` is the static side.
+    """
+    e = events.select("user_id", "event_type", F.col("value").alias("_value"))
+    c = customer.select("c_custkey", "c_mktsegment", "c_nationkey", F.col("c_acctbal").alias("_bal"))
+    return joined_means(e, c, "user_id", "c_custkey", ["event_type", "c_mktsegment", "c_nationkey"],
+                        {"avg_value": "_value", "avg_bal": "_bal"}, digits=1)

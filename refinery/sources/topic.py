@@ -130,3 +130,23 @@ def as_text(records: DataFrame) -> DataFrame:
     """Key and value of each record as text."""
     return records.select(F.col("key").cast("string").alias("key"),
                           F.col("value").cast("string").alias("value"))
+
+
+# Layout of a topic exported to files for replay: the value as UTF-8 text and the record time.
+EXPORT_SCHEMA = StructType([
+    StructField("value", StringType()),
+    StructField("timestamp", TimestampType()),
+])
+
+
+def export_records(records: DataFrame, path: str, max_records_per_file: int) -> None:
+    """Write topic records as replay files of (value text, record time)."""
+    (records.select(F.col("value").cast("string").alias("value"), "timestamp")
+        .write.mode("append").option("maxRecordsPerFile", str(max_records_per_file))
+        .parquet(path))
+
+
+def read_export_stream(spark: SparkSession, path: str, files_per_batch: int = 2) -> DataFrame:
+    """Replay files as a stream, ``files_per_batch`` files per micro-batch."""
+    return (spark.readStream.schema(EXPORT_SCHEMA)
+            .option("maxFilesPerTrigger", str(files_per_batch)).parquet(path))

@@ -27,9 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.operators.aggregate import exact_means
+from refinery.plans.athletes import publish_results
 from refinery.plans.enrichment import (GROUPS, OUTPUT, classify_records, decode_results,
-                                       enriched_aggregate)
-from refinery.sources.topic import DEFAULT_MAX_PER_BATCH, Topic, read_topic_stream
+                                       enriched_aggregate, valid_athletes)
+from refinery.sinks.tables import counting
+from refinery.sources.topic import (DEFAULT_MAX_PER_BATCH, Topic, read_export_stream,
+                                    read_topic_stream)
 from refinery.streaming import runner, sinks
 
 
@@ -117,3 +120,42 @@ def refreshing_enrichment(spark: SparkSession, topic: Topic,
     out = exact_means(allp, GROUPS, {"avg_height": "height", "avg_weight": "weight"},
                       digits=1, weight="_n")
     return out.withColumn("timestamp", F.current_timestamp()).select(*OUTPUT)
+
+
+def replay_stream(spark: SparkSession, export_path: str, athletes: DataFrame,
+                  files_per_batch: int = 2) -> DataFrame:
+    """Streaming aggregate over a topic exported to replay files."""
+    return enriched_aggregate(decode_results(read_export_stream(spark, export_path, files_per_batch)),
+                              athletes)
+
+
+def stage_job_inputs(spark: SparkSession, bio: DataFrame, results: DataFrame, topic: Topic,
+                     athletes_path: str, strict: bool = False) -> dict[str, int]:
+    """First half of the stream job: store valid athletes, publish all results.
+
+    The valid athletes are written once as the stream's static side, so no
+    micro-batch re-reads the source. Counts are observed during the two
+    writes: athletes read and kept, results read and messages published.
+    """
+    bio_counted, bio_obs = counting(bio, "bio_read")
+    valid, valid_obs = counting(valid_athletes(bio_counted, strict), "bio_valid")
+    valid.write.mode("overwrite").parquet(athletes_path)
+    res_counted, res_obs = counting(results, "results_read")
+    published = publish_results(res_counted, topic)
+    return {"bio_read": int(bio_obs.get["rows"]), "bio_valid": int(valid_obs.get["rows"]),
+            "results_read": int(res_obs.get["rows"]), "messages_published": published}
+
+
+def results_stream_job(spark: SparkSession, bio: DataFrame, results: DataFrame, topic: Topic,
+                       work_dir: str, max_per_batch: int = DEFAULT_MAX_PER_BATCH) -> DataFrame:
+    """The whole stream job: stage the inputs, stream the topic, return the final snapshot.
+
+    ``bio`` and ``results`` are the source reads (a partitioned database
+    read, for example); ``work_dir`` holds the athletes, the history of
+    snapshots and the checkpoint.
+    """
+    athletes_path = f"{work_dir}/athletes"
+    stage_job_inputs(spark, bio, results, topic, athletes_path)
+    stream = enrichment_stream(spark, topic, spark.read.parquet(athletes_path), max_per_batch)
+    run_snapshots(stream, f"{work_dir}/history", f"{work_dir}/checkpoint")
+    return sinks.latest(sinks.read_history(spark, f"{work_dir}/history")).select(*OUTPUT)
