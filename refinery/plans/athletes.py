@@ -19,6 +19,7 @@ from refinery.operators.join import bounded_broadcast, join_fact_wins, join_pref
 from refinery.operators.rows import drop_duplicate_rows
 from refinery.plans.enrichment import (RESULT_COLUMNS, RESULT_SCHEMA, classify_records,
                                        decode_results, enriched_aggregate, valid_athletes)
+from refinery.plans import sql_fragments as sqlf
 from refinery.plans.tables import read_table
 from refinery.sinks.tables import counting, observation
 from refinery.sources.topic import Topic, as_text, publish, read_topic
@@ -199,3 +200,93 @@ def publish_results_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = Topic(RESULTS_TOPIC, "files", run_folder(spark, "topic"))
     publish_results(read_table(spark, tables_dir, RESULTS), topic)
     return as_text(read_topic(spark, topic))
+
+
+# Reference SQL (DuckDB, tables registered under their names) that tests compare the jobs with.
+
+_BIO_TEXT = ["name", "sex", "born", "height", "weight", "country", "country_noc", "description",
+             "special_notes"]
+
+PARSE_MEASURES_LENIENT_SQL = (
+    f"SELECT measure_text, {sqlf.lenient('measure_text')} AS value FROM "
+    "(SELECT height AS measure_text FROM athlete_bio UNION SELECT weight FROM athlete_bio)")
+
+PARSE_MEASURES_STRICT_SQL = (
+    f"SELECT measure_text, {sqlf.strict('measure_text')} AS value FROM "
+    "(SELECT height AS measure_text FROM athlete_bio UNION SELECT weight FROM athlete_bio)")
+
+CLEAN_TEXT_ALL_COLUMNS_SQL = (
+    "SELECT athlete_id, " + ", ".join(f"{sqlf.cleaned(c)} AS {c}" for c in _BIO_TEXT)
+    + " FROM athlete_bio")
+
+CLEAN_TEXT_NULL_SAFE_SQL = (
+    "SELECT athlete_id, " + ", ".join(f"{sqlf.cleaned(c, None)} AS {c}" for c in _BIO_TEXT)
+    + " FROM athlete_bio")
+
+DEDUP_BIO_ROWS_SQL = "SELECT DISTINCT * FROM athlete_bio"
+
+DEDUP_RESULTS_ROWS_SQL = "SELECT DISTINCT * FROM athlete_event_results"
+
+JOIN_BIO_RESULTS_PREFIXED_SQL = (
+    "SELECT r.athlete_id, b.sex, b.height, b.weight, b.country_noc AS bio_country_noc, r.edition, "
+    "r.sport, r.event, r.result_id, r.pos, r.medal, r.country_noc AS event_country_noc "
+    "FROM athlete_event_results r JOIN athlete_bio b ON r.athlete_id = b.athlete_id")
+
+JOIN_FACT_COUNTRY_SURVIVES_SQL = (
+    "SELECT r.*, b.sex, b.height, b.weight "
+    "FROM athlete_event_results r JOIN athlete_bio b ON r.athlete_id = b.athlete_id")
+
+RESULTS_WITHOUT_BIO_SQL = (
+    "SELECT 'null_id' AS reason, count(*) AS rows, 0::BIGINT AS athletes "
+    "FROM athlete_event_results WHERE athlete_id IS NULL HAVING count(*) > 0 "
+    "UNION ALL SELECT 'no_bio', count(*), count(DISTINCT athlete_id) FROM athlete_event_results "
+    "WHERE athlete_id IS NOT NULL AND athlete_id NOT IN (SELECT athlete_id FROM athlete_bio) "
+    "HAVING count(*) > 0")
+
+
+def _valid_bio_sql(strict: bool) -> str:
+    parse = sqlf.strict if strict else sqlf.lenient
+    return (
+        "SELECT * FROM (SELECT athlete_id, name, sex, born, "
+        f"{parse('height')} AS height, {parse('weight')} AS weight, country, country_noc, "
+        "description, special_notes FROM athlete_bio) WHERE height IS NOT NULL AND weight IS NOT NULL")
+
+
+BIO_VALID_MEASURES_SQL = _valid_bio_sql(False)
+
+BIO_VALID_MEASURES_STRICT_SQL = _valid_bio_sql(True)
+
+
+def _enriched_sql(results: str, strict: bool = False) -> str:
+    return (
+        f"WITH a AS ({_valid_bio_sql(strict)}), r AS ({results}) "
+        "SELECT r.sport, r.medal, a.sex, r.country_noc, "
+        f"{sqlf.mean('a.height', 1)} AS avg_height, {sqlf.mean('a.weight', 1)} AS avg_weight "
+        "FROM r JOIN a ON r.athlete_id = a.athlete_id GROUP BY r.sport, r.medal, a.sex, r.country_noc")
+
+
+DECODED_MESSAGES_SQL = (
+    "SELECT \"partition\", \"offset\", " + ", ".join(
+        (sqlf.json_int("t", f.name) if f.dataType.simpleString() == "int" else sqlf.json_str("t", f.name))
+        + f" AS {f.name}" for f in RESULT_SCHEMA.fields)
+    + f" FROM (SELECT m.partition, m.offset, {sqlf.object_or_null('decode(m.value)')} AS t "
+    "FROM result_messages m) WHERE t IS NOT NULL")
+
+DECODE_MESSAGES_SQL = (
+    f"SELECT m.partition, m.offset, {', '.join('d.' + c for c in RESULT_COLUMNS)} "
+    f"FROM result_messages m LEFT JOIN ({DECODED_MESSAGES_SQL}) d "
+    "ON m.partition = d.partition AND m.offset = d.offset")
+
+DECODE_MESSAGES_QUARANTINE_SQL = (
+    "SELECT m.partition, m.offset, CASE WHEN d.offset IS NULL THEN 'quarantine' ELSE 'valid' END AS status, "
+    "CASE WHEN d.offset IS NULL THEN decode(m.value) END AS raw, d.athlete_id "
+    f"FROM result_messages m LEFT JOIN ({DECODED_MESSAGES_SQL}) d "
+    "ON m.partition = d.partition AND m.offset = d.offset")
+
+RESULTS_ENRICHED_AGG_SQL = _enriched_sql("SELECT * FROM athlete_event_results")
+
+BATCH_ENRICHED_AGG_SQL = _enriched_sql(DECODED_MESSAGES_SQL)
+
+STRICT_ENRICHED_AGG_SQL = _enriched_sql(DECODED_MESSAGES_SQL, strict=True)
+
+JSON_ROUNDTRIP_RESULTS_SQL = "SELECT * FROM athlete_event_results"

@@ -54,9 +54,17 @@ def valid_athletes(bio: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def decode_results(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Result fields decoded from each record's value (undecodable: all null)."""
-    data = decode_json(message_value_text("value"), RESULT_SCHEMA).alias("_m")
-    return records.select(*keep, data).select(*keep, "_m.*")
+    """Result fields decoded from each record's value.
+
+    Values that are not one complete JSON object give all fields null, also
+    when the parser could have read a prefix (``{"sport":"x"} trailing``).
+    A field of the wrong JSON type is null on its own. The object test and
+    the decode are two parses, because a field type mismatch and a malformed
+    text look the same to a single parse with a corrupt-record column.
+    """
+    text = message_value_text("value")
+    data = F.when(is_json_object(text), decode_json(text, RESULT_SCHEMA))
+    return records.select(*keep, data.alias("_m")).select(*keep, *[f"_m.{c}" for c in RESULT_COLUMNS])
 
 
 def classify_records(records: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from refinery.functions.text import clean_string_columns, clean_text
 from refinery.operators.aggregate import exact_means, joined_means
 from refinery.operators.join import join_fact_wins, join_prefixed
 from refinery.operators.rows import drop_duplicate_rows, keep_present, stamp
+from refinery.plans import sql_fragments as sqlf
 from refinery.plans.medallion import GoldSpec, gold_frame
 from refinery.plans.tables import read_table
 from refinery.sinks.tables import counting, write_counted
@@ -201,3 +202,62 @@ def events_customer_means(events: DataFrame, customer: DataFrame) -> DataFrame:
     c = customer.select("c_custkey", "c_mktsegment", "c_nationkey", F.col("c_acctbal").alias("_bal"))
     return joined_means(e, c, "user_id", "c_custkey", ["event_type", "c_mktsegment", "c_nationkey"],
                         {"avg_value": "_value", "avg_bal": "_bal"}, digits=1)
+
+
+# Reference SQL (DuckDB, tables registered under their names) that tests compare the jobs with.
+
+def _lineitem_part_sql(digits: int | None) -> str:
+    return (
+        "SELECT l_returnflag, l_linestatus, p_brand, p_type, "
+        f"{sqlf.mean('p_size::DOUBLE', digits)} AS avg_size, "
+        f"{sqlf.mean('p_retailprice', digits)} AS avg_price "
+        "FROM lineitem JOIN part ON l_partkey = p_partkey GROUP BY ALL")
+
+
+GOLD_AVG_LINEITEM_PART_SQL = _lineitem_part_sql(1)
+
+LINEITEM_PART_AVG_UNROUNDED_SQL = _lineitem_part_sql(None)
+
+CLEAN_DOCUMENTS_TEXT_SQL = f"SELECT doc_id, {sqlf.cleaned('text')} AS text FROM documents"
+
+DEDUP_DOCUMENTS_SQL = "SELECT DISTINCT text, lang, source FROM documents"
+
+DOCUMENTS_STAGE_COUNTS_SQL = (
+    "SELECT count(*) AS rows_in, (SELECT count(*) FROM (SELECT DISTINCT text, lang, source "
+    "FROM documents)) AS rows_out FROM documents")
+
+NATION_RUN_TIMESTAMP_SQL = (
+    "SELECT n_nationkey, n_name, TIMESTAMP '2024-12-20 00:00:00' AS run_ts FROM nation")
+
+ENCODE_REGION_JSON_SQL = (
+    "SELECT NULL::VARCHAR AS key, '{\"r_regionkey\":' || r_regionkey || ',\"r_name\":' "
+    "|| to_json(r_name) || '}' AS value FROM region")
+
+PUBLISH_NATION_TOPIC_SQL = (
+    "SELECT NULL::VARCHAR AS key, '{\"n_nationkey\":' || n_nationkey || ',\"n_name\":' "
+    "|| to_json(n_name) || '}' AS value FROM nation")
+
+CUSTOMER_CLEAN_ALL_STRINGS_SQL = (
+    f"SELECT c_custkey, {sqlf.cleaned('c_name')} AS c_name, c_nationkey, c_acctbal, "
+    f"{sqlf.cleaned('c_mktsegment')} AS c_mktsegment FROM customer")
+
+ORDERS_CUSTOMER_PREFIXED_JOIN_SQL = (
+    "SELECT o_orderkey, o_custkey AS entity_id, c_nationkey AS bio_country, "
+    "o_orderpriority AS event_country FROM orders JOIN customer ON o_custkey = c_custkey")
+
+ORDERS_CUSTOMER_USING_DROP_SQL = (
+    "SELECT o_custkey AS entity_id, o_orderkey, o_orderpriority AS country, c_mktsegment "
+    "FROM orders JOIN customer ON o_custkey = c_custkey")
+
+EVENTS_DECODE_PROPS_SQL = (
+    f"SELECT event_id, {sqlf.json_int('t', 'k')} AS k "
+    f"FROM (SELECT event_id, {sqlf.object_or_null('props')} AS t FROM events)")
+
+EVENTS_JSON_ROUNDTRIP_SQL = "SELECT event_id, user_id, event_type FROM events"
+
+EVENTS_CUSTOMER_MEANS_SQL = (
+    "SELECT event_type, c_mktsegment, c_nationkey, "
+    f"{sqlf.mean('value', 1)} AS avg_value, {sqlf.mean('c_acctbal', 1)} AS avg_bal "
+    "FROM events JOIN customer ON user_id = c_custkey GROUP BY ALL")
+
+EVENT_TYPE_COUNTS_SQL = "SELECT event_type, count(*) AS n FROM events GROUP BY ALL"
