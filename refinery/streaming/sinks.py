@@ -12,7 +12,8 @@ sink here makes that harmless:
 * ``upsert`` merges the changed groups into a versioned table
   (``{path}/version=N`` = table after batch N): rows with the same key, null
   matching null, are replaced, others inserted;
-* ``batch_sizes`` records how many rows each micro-batch took.
+* ``batch_sizes`` records how many rows each micro-batch took (batches that took none
+  leave an empty folder).
 """
 
 from __future__ import annotations
@@ -105,7 +106,8 @@ def batch_sizes(path: str) -> BatchFn:
     """Sink recording (batch_id, rows) of every micro-batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy().agg(F.count(F.lit(1)).alias("messages"))
+        counted = (batch.groupBy().agg(F.count(F.lit(1)).alias("messages"))
+                   .where(F.col("messages") > 0))
         counted.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
