@@ -19,14 +19,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 # The JSON generator writes backspace and form feed as \b and \f; messages carry
 # them as \u0008 and \u000c like every other control character. A run of an odd
 # number of backslashes before b or f is such an escape.
 _SHORT_ESCAPES = {"b": r"\\u0008", "f": r"\\u000c"}
 
-_CORRUPT = "_corrupt_record"
 
 
 def _col(c: Column | str) -> Column:
@@ -52,28 +51,17 @@ def decode_json(text: Column | str, schema: StructType) -> Column:
     return F.from_json(_col(text), schema)
 
 
-def _with_corrupt(schema: StructType) -> StructType:
-    return StructType(list(schema.fields) + [StructField(_CORRUPT, StringType())])
-
-
 def is_json_object(text: Column | str) -> Column:
     """True when the text (surrounding white space allowed) is one complete JSON object.
 
     Null, empty text, the JSON ``null``, arrays, scalars, truncated and malformed
-    text are all false. The check parses with a schema-free map type, so the
-    object's own fields do not matter.
+    text are all false, and so is an object followed by other text. The test
+    reads only the object's keys (``json_object_keys``), so it does not depend
+    on the object's fields and costs one pass over the text.
     """
     t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-    parsed = F.from_json(
-        t,
-        StructType([StructField(_CORRUPT, StringType())]),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
-    )
-    return (
-        F.coalesce(t.startswith("{") & t.endswith("}"), F.lit(False))
-        & parsed.isNotNull()
-        & parsed.getField(_CORRUPT).isNull()
-    )
+    return F.coalesce(t.startswith("{") & t.endswith("}") & F.json_object_keys(t).isNotNull(),
+                      F.lit(False))
 
 
 def decode_messages(df: DataFrame, value: str, schema: StructType,

@@ -11,6 +11,25 @@ from pyspark.sql import functions as F
 from refinery.functions.numbers import number_or_null
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread the rows over ``partitions`` tasks (default: the session's cores) when the
+    input comes in fewer, so CPU-heavy per-row work such as JSON parsing runs on
+    every core.
+
+    A scan of a large table already has many splits, so this adds no shuffle
+    there; it only fires for inputs stored as a few unsplittable files. Streams
+    are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    # Hash of all columns: deterministic, so a retried task gets the same rows, and
+    # unlike round-robin it needs no sort before the shuffle.
+    return df.repartition(target, *df.columns)
+
+
 def drop_duplicate_rows(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Keep each distinct row (over ``columns``, default all) once; null equals null.
 
