@@ -63,24 +63,34 @@ def kafka_read_options(topic: Topic, max_per_batch: int | None = DEFAULT_MAX_PER
     return opts
 
 
-def as_records(df: DataFrame, topic: Topic, partitions: int = 4) -> DataFrame:
+def as_records(df: DataFrame, topic: Topic, partitions: int = 4, first_offset: int = 0) -> DataFrame:
     """Give key/value rows the record layout of a files topic.
 
     The record's partition is the writing task's partition (mod ``partitions``)
-    and its offset the row's unique position in the write, so no two records
-    share (partition, offset).
+    and its offset ``first_offset`` plus the row's unique position in the
+    write, so no two records share (partition, offset).
     """
     return df.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic.name).alias("topic"),
         (F.spark_partition_id() % F.lit(partitions)).cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + F.lit(first_offset)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
 
 
+def _next_offset(spark: SparkSession, topic: Topic) -> int:
+    """One past the highest offset already in a files topic (0 for a new topic)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(topic.path)
+    if not root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(root):
+        return 0
+    top = spark.read.schema(RECORD_SCHEMA).parquet(topic.path).agg(F.max("offset")).first()[0]
+    return 0 if top is None else int(top) + 1
+
+
 def publish(df: DataFrame, topic: Topic, max_records_per_file: int = DEFAULT_MAX_PER_BATCH) -> None:
     """Send every row of ``df`` (columns key, value) to ``topic`` as one message."""
     if topic.kind == "kafka":
@@ -88,7 +98,8 @@ def publish(df: DataFrame, topic: Topic, max_records_per_file: int = DEFAULT_MAX
            .write.format("kafka").options(**topic.options)
            .option("topic", topic.name).save())
         return
-    (as_records(df, topic).write.mode("append")
+    records = as_records(df, topic, first_offset=_next_offset(df.sparkSession, topic))
+    (records.write.mode("append")
         .option("maxRecordsPerFile", str(max_records_per_file)).parquet(topic.path))
 
 

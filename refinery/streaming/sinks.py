@@ -68,13 +68,14 @@ def fan_out(topic: Topic, table_path: str, columns: Sequence[str]) -> BatchFn:
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    try:
-        df = spark.read.parquet(path)
-    except Exception as err:  # no version written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return []
-        raise
-    return sorted(int(r[0]) for r in df.select("version").distinct().collect())
+    """Batch ids with a ``version=N`` folder under ``path``, found by listing folders only."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
 
 
 def upsert(path: str, keys: Sequence[str]) -> BatchFn:

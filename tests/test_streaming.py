@@ -94,3 +94,14 @@ def test_sink_error_fails_the_query(spark, scratch):
         assert "sink down" in str(err)
     else:
         raise AssertionError("the query should fail")
+
+
+def test_publishing_twice_keeps_record_ids_unique(spark, scratch):
+    topic = Topic("t", "files", f"{scratch}/topic_twice")
+    rows = spark.createDataFrame([(None, f'{{"i":{i}}}') for i in range(50)], "key string, value string")
+    from refinery.sources.topic import publish
+    publish(rows.repartition(3), topic)
+    publish(rows.repartition(5), topic)
+    records = read_topic(spark, topic)
+    assert records.count() == 100
+    assert records.select("partition", "offset").distinct().count() == 100
