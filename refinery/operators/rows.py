@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refinery.functions.numbers import number_or_null
+from refinery.operators.join import DEFAULT_BROADCAST_BYTES, size_bound_bytes
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -30,16 +31,37 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return df.repartition(target, *df.columns)
 
 
-def drop_duplicate_rows(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+def drop_duplicate_rows(df: DataFrame, columns: Iterable[str] | None = None,
+                        hash_first: bool = False,
+                        max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Keep each distinct row (over ``columns``, default all) once; null equals null.
 
-    Planned as a hash aggregate on all compared columns with a map-side
-    partial step, so repeated rows collapse before the shuffle.
+    The plain plan is a hash aggregate on all compared columns with a map-side
+    partial step, so repeated rows collapse before the shuffle; the shuffle
+    still carries every distinct row whole.
+
+    ``hash_first`` is for wide rows (long texts) with few repeats: only a
+    64-bit hash of each row is shuffled to find the hashes that occur more
+    than once. That set is written to the session's checkpoint folder and,
+    when its measured size is within ``max_broadcast_bytes``, broadcast: rows
+    with a unique hash are kept as they are, without a shuffle, and only rows
+    whose hash repeats go through the full-row de-duplication, which compares
+    every column, so hash collisions never merge different rows. Above the
+    bound the plain plan is used. The input is read twice.
     """
-    cols = list(columns) if columns is not None else None
-    if cols is None:
-        return df.dropDuplicates()
-    return df.select(*cols).dropDuplicates()
+    base = df if columns is None else df.select(*columns)
+    if not hash_first:
+        return base.dropDuplicates()
+    cols = base.columns
+    hashed = base.withColumn("_row_hash", F.xxhash64(*[F.col(c) for c in cols]))
+    repeated = (hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("_row_hash").checkpoint(eager=True))
+    if size_bound_bytes(repeated) > max_broadcast_bytes:
+        return base.dropDuplicates()
+    rep = F.broadcast(repeated)
+    singles = hashed.join(rep, "_row_hash", "left_anti").drop("_row_hash")
+    repeats = hashed.join(rep, "_row_hash", "left_semi").drop("_row_hash").dropDuplicates()
+    return singles.unionByName(repeats)
 
 
 def parse_measures(df: DataFrame, measures: Iterable[str], strict: bool) -> DataFrame:

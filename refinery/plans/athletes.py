@@ -65,8 +65,8 @@ def clean_text_udf_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_bio_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct athlete_bio rows over all columns."""
-    return drop_duplicate_rows(read_table(spark, tables_dir, BIO))
+    """Distinct athlete_bio rows over all columns (descriptions are long: hashes shuffle first)."""
+    return drop_duplicate_rows(read_table(spark, tables_dir, BIO), hash_first=True)
 
 
 def dedup_results_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,8 +66,9 @@ def clean_documents_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each distinct (text, lang, source) once."""
-    return drop_duplicate_rows(read_table(spark, tables_dir, "documents"), ["text", "lang", "source"])
+    """Each distinct (text, lang, source) once; texts are long, so only row hashes shuffle first."""
+    return drop_duplicate_rows(read_table(spark, tables_dir, "documents"), ["text", "lang", "source"],
+                               hash_first=True)
 
 
 def documents_stage_counts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -51,3 +51,16 @@ def test_native_equals_python_function(spark, values):
     python = {r.i: r.s for r in apply_text_function(df, python_clean).collect()}
     assert native == python
     assert all(python_clean(python_clean(v)) == python_clean(v) for v in values)
+
+
+def test_hash_first_dedup_equals_plain_dedup(spark):
+    from refinery.operators.rows import drop_duplicate_rows
+    long_text = "word " * 5000
+    rows = [(1, long_text, None), (1, long_text, None), (2, None, "x"), (2, None, "x"), (3, "a", None),
+            (None, None, None), (None, None, None), (4, long_text + "!", "y")]
+    df = spark.createDataFrame(rows, "id long, t string, s string")
+    plain = sorted(map(str, drop_duplicate_rows(df).collect()))
+    hashed = sorted(map(str, drop_duplicate_rows(df, hash_first=True).collect()))
+    tiny_bound = sorted(map(str, drop_duplicate_rows(df, hash_first=True, max_broadcast_bytes=1).collect()))
+    assert plain == hashed == tiny_bound
+    assert len(plain) == 5
