@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions.numbers import number_or_null
 from refinery.operators.join import DEFAULT_BROADCAST_BYTES, size_bound_bytes
+from refinery.workspace import shared_root
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -52,6 +53,7 @@ def drop_duplicate_rows(df: DataFrame, columns: Iterable[str] | None = None,
     base = df if columns is None else df.select(*columns)
     if not hash_first:
         return base.dropDuplicates()
+    shared_root(df.sparkSession)  # the repeated hashes are checkpointed there
     cols = base.columns
     hashed = base.withColumn("_row_hash", F.xxhash64(*[F.col(c) for c in cols]))
     repeated = (hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n"))
