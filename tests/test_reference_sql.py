@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from refinery.plans import athletes, warehouse
@@ -42,14 +44,19 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    """The sf0.01 tables, and the small copy with nulls, repeated rows and keys when present."""
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no table set {request.param}")
+    return path, duck(path)
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_equals_reference_sql(spark, sf001, con, query, sql):
-    assert assert_same_as_sql(query(spark, sf001), con, sql) > 0
+def test_query_equals_reference_sql(spark, tables, query, sql):
+    path, con = tables
+    assert assert_same_as_sql(query(spark, path), con, sql) > 0
 
 
 def test_encoded_results_decode_back_to_the_table(spark, sf001):
