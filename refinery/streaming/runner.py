@@ -39,3 +39,13 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     if err is not None:
         raise err
     return query
+
+
+def start_console(df: DataFrame, checkpoint: str, output_mode: str = "complete",
+                  processing_time: str | None = None, rows: int = 20) -> StreamingQuery:
+    """Show every micro-batch's result on the console, for a person watching a live stream."""
+    w = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+         .option("numRows", str(rows)).option("truncate", "false").format("console"))
+    if processing_time:
+        w = w.trigger(processingTime=processing_time)
+    return w.start()

@@ -105,3 +105,23 @@ def test_publishing_twice_keeps_record_ids_unique(spark, scratch):
     records = read_topic(spark, topic)
     assert records.count() == 100
     assert records.select("partition", "offset").distinct().count() == 100
+
+
+def test_kafka_options_start_earliest_with_the_cap():
+    from refinery.sources.topic import kafka_read_options
+    topic = Topic("athlete_event_results", "kafka", options={"kafka.bootstrap.servers": "broker:9092"})
+    opts = kafka_read_options(topic)
+    assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "athlete_event_results",
+                    "startingOffsets": "earliest", "maxOffsetsPerTrigger": "50000"}
+    assert "maxOffsetsPerTrigger" not in kafka_read_options(topic, None)
+
+
+def test_console_stream_runs_until_stopped(spark, scratch):
+    from refinery.streaming import runner
+    athletes, _, topic = _inputs(spark, scratch, copies=1)
+    q = runner.start_console(es.enrichment_stream(spark, topic, athletes), f"{scratch}/ckpt_c", rows=5)
+    try:
+        q.processAllAvailable()
+        assert q.isActive and q.lastProgress is not None
+    finally:
+        q.stop()

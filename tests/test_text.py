@@ -64,3 +64,9 @@ def test_hash_first_dedup_equals_plain_dedup(spark):
     tiny_bound = sorted(map(str, drop_duplicate_rows(df, hash_first=True, max_broadcast_bytes=1).collect()))
     assert plain == hashed == tiny_bound
     assert len(plain) == 5
+
+
+def test_caller_function_runs_in_arrow_batches(spark):
+    df = spark.createDataFrame([("a b",)], "s string")
+    plan = apply_text_function(df, python_clean)._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
