@@ -9,9 +9,11 @@ arithmetic (``digits`` set) or divided once in double precision (``digits``
 None).
 
 Non-finite inputs follow IEEE rules: any NaN makes the mean NaN; otherwise an
-infinity makes it infinite (NaN when both signs occur). Groups whose finite
-values are too large for the exact form (|x| >= 1e20) fall back to a double
-mean. Nulls are ignored; a group without values gets null.
+infinity makes it infinite (NaN when both signs occur). Groups with a finite
+value of |x| >= 1e15 fall back to a double mean: below that bound a sum of
+units stays far inside DECIMAL(38,0) even over 10^14 weighted rows, so the
+exact sum can never overflow (which would fail the job under ANSI mode).
+Nulls are ignored; a group without values gets null.
 
 All state is ``sum``/``count``/``max``, so Spark pre-aggregates map-side and
 the same expressions work unchanged in a streaming aggregation.
@@ -28,7 +30,7 @@ from refinery.operators.join import DEFAULT_BROADCAST_BYTES, bounded_broadcast
 
 SCALE = 8  # decimal places each input is taken to
 _UNIT = 10 ** SCALE
-_EXACT_LIMIT = 1e20  # larger finite values do not fit the exact integer sum
+_EXACT_LIMIT = 1e15  # larger finite values use the double mean (see module doc)
 
 _INF = float("inf")
 

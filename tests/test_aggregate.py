@@ -64,3 +64,8 @@ def test_joined_means_null_keys_never_match(spark):
     dim = spark.createDataFrame([(1, 10.0), (None, 99.0), (2, 20.0), (2, 40.0)], "dk long, v double")
     got = {r.g: r.m for r in joined_means(facts, dim, "k", "dk", ["g"], {"m": "v"}).collect()}
     assert got == {"x": 10.0, "y": 30.0}
+
+
+def test_huge_values_fall_back_to_double_mean(spark):
+    got = _means(spark, [("g", 3e18), ("g", 1e18), ("h", 1e15), ("h", -1e15)], 1)
+    assert got == {"g": 2e18, "h": 0.0}
