@@ -59,9 +59,14 @@ def run_fan_out(stream: DataFrame, out_topic: Topic, table_path: str, checkpoint
     return runner.run_to_end(q)
 
 
-def run_upsert(stream: DataFrame, table_path: str, checkpoint: str, name: str | None = None):
-    """Run an update-mode aggregate merged into the target table by group key."""
-    q = runner.start(stream, checkpoint, sinks.upsert(table_path, GROUPS), "update", name)
+def run_upsert(stream: DataFrame, table_path: str, checkpoint: str, name: str | None = None,
+               compact_every: int = sinks.DEFAULT_COMPACT_EVERY):
+    """Run an update-mode aggregate merged into the target table by group key.
+
+    ``sinks.read_upserted(spark, table_path, GROUPS)`` reads the table.
+    """
+    q = runner.start(stream, checkpoint, sinks.upsert(table_path, GROUPS, compact_every),
+                     "update", name)
     return runner.run_to_end(q)
 
 

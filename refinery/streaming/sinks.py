@@ -9,9 +9,11 @@ sink here makes that harmless:
   the batch id inside the message so consumers can drop a redelivery) and to
   the history table, computing the batch once (persisted) for both; a
   failing sink fails the query instead of being skipped;
-* ``upsert`` merges the changed groups into a versioned table
-  (``{path}/version=N`` = table after batch N): rows with the same key, null
-  matching null, are replaced, others inserted;
+* ``upsert`` merges the changed groups into a keyed table by writing only
+  them, as ``{path}/changes/batch_id=N``; every ``compact_every`` batches it
+  also writes the whole table as ``{path}/base/batch_id=N``. The table is the
+  last written row of each key (null matching null) over the newest base and
+  the changes after it, so a batch costs its changed rows, not a table copy;
 * ``batch_sizes`` records how many rows each micro-batch took (batches that took none
   leave an empty folder).
 """
@@ -22,6 +24,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from refinery.functions.json import encode_json
 from refinery.sources.topic import Topic, publish
@@ -67,40 +70,67 @@ def fan_out(topic: Topic, table_path: str, columns: Sequence[str]) -> BatchFn:
     return write
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids with a ``version=N`` folder under ``path``, found by listing folders only."""
+def _batch_folders(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids with a ``batch_id=N`` folder under ``path``, found by listing folders only."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return []
     names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
 
 
-def upsert(path: str, keys: Sequence[str]) -> BatchFn:
-    """Sink merging each batch into the versioned table by ``keys`` (null matches null)."""
+DEFAULT_COMPACT_EVERY = 16  # batches between two full writes of an upserted table
+
+
+def upsert(path: str, keys: Sequence[str], compact_every: int = DEFAULT_COMPACT_EVERY) -> BatchFn:
+    """Sink merging each batch into the keyed table at ``path`` (null key matches null).
+
+    The batch's rows are written as they are; a replay of the batch replaces
+    its folder with the same rows. Every ``compact_every``-th batch then also
+    writes the merged table as a new base, so a reader never has to combine
+    more than ``compact_every`` batches of changes with one base.
+    """
+    if compact_every < 1:
+        raise ValueError("compact_every must be at least 1")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = [v for v in _versions(spark, path) if v < batch_id]
-        merged = batch
-        if earlier:
-            prev = spark.read.parquet(f"{path}/version={earlier[-1]}")
-            cond = [prev[k].eqNullSafe(batch[k]) for k in keys]
-            kept = prev.join(batch, cond, "left_anti")
-            merged = kept.unionByName(batch)
-        merged.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+        if "batch_id" in batch.columns:
+            raise ValueError("upserted rows must not have a batch_id column")
+        batch.write.mode("overwrite").parquet(f"{path}/changes/batch_id={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            merged = read_upserted(batch.sparkSession, path, keys, through=batch_id)
+            merged.write.mode("overwrite").parquet(f"{path}/base/batch_id={batch_id}")
 
     return write
 
 
-def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The upserted table as of its last batch."""
-    versions = _versions(spark, path)
-    if not versions:
-        raise FileNotFoundError(f"no version written under {path}")
-    return spark.read.parquet(f"{path}/version={versions[-1]}")
+def read_upserted(spark: SparkSession, path: str, keys: Sequence[str],
+                  through: int | None = None) -> DataFrame:
+    """The upserted table: per key the row of the latest batch up to ``through``.
+
+    Reads the newest base written before ``through`` (or any, when
+    ``through`` is None) and only the change folders after it, then keeps
+    each key's latest row with one window over the keys.
+    """
+    bases = [b for b in _batch_folders(spark, f"{path}/base") if through is None or b < through]
+    changes = [c for c in _batch_folders(spark, f"{path}/changes")
+               if (not bases or c > bases[-1]) and (through is None or c <= through)]
+    if not bases and not changes:
+        raise FileNotFoundError(f"no upserted rows under {path}")
+    parts = []
+    if bases:
+        parts.append(spark.read.parquet(f"{path}/base/batch_id={bases[-1]}")
+                     .withColumn("batch_id", F.lit(bases[-1]).cast("long")))
+    if changes:
+        ch = (spark.read.option("basePath", f"{path}/changes")
+              .parquet(*[f"{path}/changes/batch_id={c}" for c in changes]))
+        parts.append(ch.withColumn("batch_id", F.col("batch_id").cast("long")))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return (rows.withColumn("_rank", F.row_number().over(newest))
+            .where(F.col("_rank") == 1).drop("_rank", "batch_id"))
 
 
 def batch_sizes(path: str) -> BatchFn:

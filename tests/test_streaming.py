@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from refinery.plans.athletes import publish_results
-from refinery.plans.enrichment import OUTPUT, decode_results, enriched_aggregate, valid_athletes
+from refinery.plans.enrichment import GROUPS, OUTPUT, decode_results, enriched_aggregate, valid_athletes
 from refinery.sources.topic import Topic, read_topic
 from refinery.streaming import enrichment as es
 from refinery.streaming import sinks
@@ -55,10 +55,24 @@ def test_fan_out_replay_does_not_duplicate(spark, scratch):
 
 def test_upsert_ends_equal_to_complete_result(spark, scratch):
     athletes, results, topic = _inputs(spark, scratch)
-    stream = es.enrichment_stream(spark, topic, athletes, max_per_batch=20)
-    es.run_upsert(stream, f"{scratch}/upsert", f"{scratch}/ckpt_u")
-    final = sinks.read_latest_version(spark, f"{scratch}/upsert")
-    assert _rows(final) == _rows(enriched_aggregate(results, athletes))
+    want = _rows(enriched_aggregate(results, athletes))
+    for every in (1, 3, 1000):  # a base after each batch, after every third, never
+        stream = es.enrichment_stream(spark, topic, athletes, max_per_batch=20)
+        es.run_upsert(stream, f"{scratch}/upsert{every}", f"{scratch}/ckpt_u{every}",
+                      compact_every=every)
+        assert _rows(sinks.read_upserted(spark, f"{scratch}/upsert{every}", GROUPS)) == want
+
+
+def test_upsert_replay_and_null_keys(spark, scratch):
+    cols = "k string, j string, v double"
+    sink = sinks.upsert(f"{scratch}/t", ["k", "j"], compact_every=2)
+    sink(spark.createDataFrame([("a", None, 1.0), ("b", "x", 2.0)], cols), 0)
+    second = spark.createDataFrame([("a", None, 3.0), (None, None, 4.0)], cols)
+    sink(second, 1)  # writes a base as well
+    sink(second, 1)  # the same batch again, as after a failure
+    sink(spark.createDataFrame([(None, None, 5.0)], cols), 2)
+    got = sorted(map(tuple, sinks.read_upserted(spark, f"{scratch}/t", ["k", "j"]).collect()), key=str)
+    assert got == sorted([("a", None, 3.0), ("b", "x", 2.0), (None, None, 5.0)], key=str)
 
 
 def test_restart_counts_every_message_once(spark, scratch):
