@@ -107,25 +107,28 @@ def _is_missing_path(err: AnalysisException) -> bool:
 
 
 def land_table(spark: SparkSession, landing_file: str, bronze_path: str,
-               schema: StructType | str | None = None) -> int:
+               schema: StructType | str | None = None, multi_line: bool = True) -> int:
     """Landing CSV -> bronze Parquet; returns rows written (all CSV records)."""
-    df = read_landed_csv(spark, landing_file, schema)
+    df = read_landed_csv(spark, landing_file, schema, multi_line)
     return write_counted(df, bronze_path)
 
 
 def land_tables(spark: SparkSession, landing_dir: str, layers: Layers,
                 tables: Sequence[str], skip_missing: bool = False,
-                schemas: Mapping[str, StructType] | None = None) -> RunReport:
+                schemas: Mapping[str, StructType] | None = None,
+                multi_line: bool = True) -> RunReport:
     """Land every listed table (``{landing_dir}/{table}.csv``) to bronze.
 
     A missing landing file fails the run, or with ``skip_missing`` is reported
-    as skipped and no bronze table is written for it.
+    as skipped and no bronze table is written for it. ``multi_line=False``
+    lets Spark split large files when no value holds a line break.
     """
     report = RunReport()
     for table in tables:
         src = f"{landing_dir}/{table}.csv"
         try:
-            rows = land_table(spark, src, layers.path("bronze", table), (schemas or {}).get(table))
+            rows = land_table(spark, src, layers.path("bronze", table), (schemas or {}).get(table),
+                              multi_line)
         except AnalysisException as err:
             if not _is_missing_path(err):
                 raise
@@ -216,14 +219,16 @@ def build_gold(spark: SparkSession, layers: Layers, spec: GoldSpec, run_ts: dt.d
 
 def run_daily(spark: SparkSession, landing_dir: str, layers: Layers, run_ts: dt.datetime,
               spec: GoldSpec = ATHLETE_GOLD, tables: Sequence[str] | None = None,
-              skip_missing: bool = False, preview_rows: Mapping[str, int] | None = None) -> RunReport:
+              skip_missing: bool = False, preview_rows: Mapping[str, int] | None = None,
+              multi_line: bool = True) -> RunReport:
     """Run bronze, silver and gold in strict order; any failure stops the run.
 
     ``preview_rows`` (stage -> n) prints a bounded preview and the column
-    layout after each stage write, as an operator check.
+    layout after each stage write, as an operator check. ``multi_line`` is
+    passed to the landing read.
     """
     tables = list(tables) if tables is not None else [spec.dim, spec.fact]
-    report = land_tables(spark, landing_dir, layers, tables, skip_missing)
+    report = land_tables(spark, landing_dir, layers, tables, skip_missing, multi_line=multi_line)
     if preview_rows:
         for t in tables:
             if t not in report.skipped:

@@ -3,9 +3,11 @@
 Landing files carry a header line, quote values where needed and double the
 quote character inside quoted values. Leading and trailing spaces are data and
 survive both ways; null and empty text are both an empty field, so both come
-back as null. ``multiLine`` is on when reading, so a quoted value with line
-breaks stays one value; the price is that each file is parsed by one task,
-so landing zones should hold many moderate files rather than one huge one.
+back as null. ``multiLine`` is on by default when reading, so a quoted value
+with line breaks stays one value; the price is that each file is parsed by
+one task. A landing zone whose values never hold line breaks can be read with
+``multi_line=False``: Spark then splits every file into
+``spark.sql.files.maxPartitionBytes`` pieces parsed in parallel.
 
 Types are declared by the caller when a schema is given (no inference pass
 over the data); otherwise Spark infers them, which costs one extra read.
@@ -27,9 +29,13 @@ _COMMON = {
 }
 
 
-def read_landed_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a landed CSV file or folder; infer types only when no schema is given."""
-    reader = spark.read.options(**_COMMON)
+def read_landed_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
+                    multi_line: bool = True) -> DataFrame:
+    """Read a landed CSV file or folder; infer types only when no schema is given.
+
+    ``multi_line=False`` is only for files whose values hold no line breaks.
+    """
+    reader = spark.read.options(**_COMMON).option("multiLine", str(multi_line).lower())
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:

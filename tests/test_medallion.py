@@ -98,3 +98,21 @@ def test_gold_plan_preaggregates_and_broadcasts_checked_dimension(spark, landed)
         .executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_single_line_landing_read_splits_files_and_keeps_rows(spark, scratch, sf001):
+    customer = spark.read.parquet(f"{sf001}/customer.parquet")
+    path = f"{scratch}/landing/customer.csv"
+    write_landed_csv(customer.coalesce(1), path)
+    schema = customer.schema
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(16 * 1024))
+    try:
+        split = read_landed_csv(spark, path, schema, multi_line=False)
+        whole = read_landed_csv(spark, path, schema)
+        assert split.rdd.getNumPartitions() > 1
+        assert whole.rdd.getNumPartitions() == 1
+        assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
+        assert split.count() == customer.count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
