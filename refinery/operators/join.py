@@ -48,9 +48,14 @@ def size_bound_bytes(df: DataFrame) -> int:
     return int(total or 0)
 
 
+def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether the measured size of ``df`` is within ``max_bytes`` (a negative bound: never)."""
+    return size_bound_bytes(df) <= max_bytes
+
+
 def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``broadcast(df)`` when its measured size is within ``max_bytes``, else ``df`` as is."""
-    return F.broadcast(df) if size_bound_bytes(df) <= max_bytes else df
+    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
 
 
 def _as_list(keys: str | Sequence[str]) -> list[str]:

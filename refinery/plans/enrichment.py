@@ -24,7 +24,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from refinery.functions.json import decode_json, is_json_object, message_value_text
 from refinery.operators.aggregate import exact_means
-from refinery.operators.join import DEFAULT_BROADCAST_BYTES, bounded_broadcast
+from refinery.operators.join import DEFAULT_BROADCAST_BYTES, fits_broadcast
 from refinery.operators.rows import keep_valid_measures, spread
 
 # Fixed schema of a result message: eleven fields, all nullable.
@@ -94,21 +94,26 @@ def enriched_aggregate(results: DataFrame, athletes: DataFrame, digits: int | No
     needs athlete_id, sex and double height and weight (see ``valid_athletes``).
     ``timestamp`` defaults to the processing time (per micro-batch in a stream).
     """
+    a = athletes.select(F.col("athlete_id").cast("long").alias("athlete_id"), "sex",
+                        F.col("height").cast("double").alias("_h"),
+                        F.col("weight").cast("double").alias("_w"))
+    fits = fits_broadcast(a, max_broadcast_bytes)
     if preaggregate is None:
-        preaggregate = not results.isStreaming
+        # A broadcast join runs map-side, and the means' partial aggregation
+        # collapses rows before the only shuffle. A shuffle join would carry a
+        # hot key's rows to one task, so the results are first reduced to one
+        # row per (athlete, group values) with its multiplicity. A stream
+        # allows only one aggregation, so it never pre-aggregates.
+        preaggregate = not fits and not results.isStreaming
     keys = ["sport", "medal", "country_noc"]
     r = results.where(F.col("athlete_id").isNotNull()).select(
         F.col("athlete_id").cast("long").alias("athlete_id"), *keys)
+    weight = None
     if preaggregate:
         r = r.groupBy("athlete_id", *keys).agg(F.count(F.lit(1)).alias("_n"))
-    else:
-        r = r.withColumn("_n", F.lit(1).cast("long"))
-    a = athletes.select(F.col("athlete_id").cast("long").alias("athlete_id"), "sex",
-                        F.col("height").cast("double").alias("_h"),
-                        F.col("weight").cast("double").alias("_w"))
-    a = bounded_broadcast(a, max_broadcast_bytes)
-    pairs = r.join(a, "athlete_id")
+        weight = "_n"
+    pairs = r.join(F.broadcast(a) if fits else a, "athlete_id")
     out = exact_means(pairs, GROUPS, {"avg_height": F.col("_h"), "avg_weight": F.col("_w")},
-                      digits=digits, weight="_n")
+                      digits=digits, weight=weight)
     ts = timestamp if timestamp is not None else F.current_timestamp()
     return out.withColumn("timestamp", ts).select(*OUTPUT)

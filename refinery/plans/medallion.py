@@ -12,10 +12,13 @@ with the same input leaves the same tables) and reports rows read and
 written, gathered by ``observe`` during the write itself. Layer folders are
 arguments; nothing about locations or connections is fixed here.
 
-Gold is planned for skew: the fact side is first reduced to one row per
-(key, fact group values) with its multiplicity, which collapses a hot key to
-a handful of rows before any shuffle; the join then carries multiplicities
-and the means are weighted, which gives exactly the per-pair means.
+Gold is planned for skew. A dimension within the measured broadcast bound is
+broadcast and the join runs map-side, so a hot key never meets a shuffle and
+the only shuffle is the grouping's, after its map-side partial step. A larger
+dimension is joined by shuffle; then the fact side is first reduced to one
+row per (key, fact group values) with its multiplicity, which collapses a
+hot key to a handful of rows before the join, and the means are weighted,
+which gives exactly the per-pair means.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from pyspark.sql.types import StringType, StructType
 from refinery.functions.numbers import lenient_number, strict_number
 from refinery.functions.text import clean_string_columns
 from refinery.operators.aggregate import exact_means
-from refinery.operators.join import DEFAULT_BROADCAST_BYTES, bounded_broadcast
+from refinery.operators.join import DEFAULT_BROADCAST_BYTES, fits_broadcast
 from refinery.operators.rows import drop_duplicate_rows, run_time_literal
 from refinery.sinks.tables import counting, observation, write_counted
 from refinery.sources.files import read_landed_csv
@@ -172,9 +175,6 @@ def gold_frame(fact: DataFrame, dim: DataFrame, spec: GoldSpec, run_ts: dt.datet
     are. ``pairs_observation`` receives the number of joined fact-dimension
     pairs (metric ``pairs``) when the result is written.
     """
-    keyed = (fact.where(F.col(spec.fact_key).isNotNull())
-             .groupBy(F.col(spec.fact_key).alias("_k"), *spec.fact_groups)
-             .agg(F.count(F.lit(1)).alias("_n")))
     dim_fields = {f.name: f.dataType for f in dim.schema.fields}
     measure_cols = {}
     for out, src in spec.measures.items():
@@ -186,14 +186,24 @@ def gold_frame(fact: DataFrame, dim: DataFrame, spec: GoldSpec, run_ts: dt.datet
         *[F.col(src).alias(out) for src, out in spec.dim_groups.items()],
         *[e.alias(n) for n, e in measure_cols.items()],
     )
-    d = bounded_broadcast(d, max_broadcast_bytes)
+    facts = fact.where(F.col(spec.fact_key).isNotNull())
+    if fits_broadcast(d, max_broadcast_bytes):
+        # Map-side join; the means' partial aggregation collapses rows before the only shuffle.
+        keyed = facts.select(F.col(spec.fact_key).alias("_k"), *spec.fact_groups)
+        weight = None
+        d = F.broadcast(d)
+    else:
+        # Shuffle join: first one row per (key, fact group values) with its multiplicity.
+        keyed = (facts.groupBy(F.col(spec.fact_key).alias("_k"), *spec.fact_groups)
+                 .agg(F.count(F.lit(1)).alias("_n")))
+        weight = "_n"
     pairs = keyed.join(d, "_k")
     if pairs_observation is not None:
-        pairs = pairs.observe(pairs_observation,
-                              F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("pairs"))
+        n = F.count(F.lit(1)) if weight is None else F.sum("_n")
+        pairs = pairs.observe(pairs_observation, F.coalesce(n, F.lit(0)).cast("long").alias("pairs"))
     groups = list(spec.fact_groups) + list(spec.dim_groups.values())
     out = exact_means(pairs, groups, {o: F.col(f"_m_{o}") for o in spec.measures},
-                      digits=spec.digits, weight="_n")
+                      digits=spec.digits, weight=weight)
     stamp_cols = []
     if spec.time_column:
         out = out.withColumn(spec.time_column, run_time_literal(run_ts))

@@ -69,3 +69,23 @@ def test_joined_means_null_keys_never_match(spark):
 def test_huge_values_fall_back_to_double_mean(spark):
     got = _means(spark, [("g", 3e18), ("g", 1e18), ("h", 1e15), ("h", -1e15)], 1)
     assert got == {"g": 2e18, "h": 0.0}
+
+
+def test_enrichment_means_equal_under_every_join_plan(spark, sf001):
+    from refinery.plans.enrichment import enriched_aggregate, valid_athletes
+
+    results = spark.read.parquet(f"{sf001}/athlete_event_results.parquet")
+    athletes = valid_athletes(spark.read.parquet(f"{sf001}/athlete_bio.parquet"))
+    ts = F.lit(None).cast("timestamp")
+
+    def rows(**kw):
+        return sorted(map(str, enriched_aggregate(results, athletes, timestamp=ts, **kw).collect()))
+
+    auto = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    broadcast = rows()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert rows(max_broadcast_bytes=-1) == broadcast  # shuffle join, fact side reduced first
+        assert rows(max_broadcast_bytes=-1, preaggregate=False) == broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", auto)

@@ -89,15 +89,43 @@ def test_missing_landing_file_fails_unless_skipping(spark, scratch):
         ("athlete_bio", 4), ("athlete_event_results", None)]
 
 
-def test_gold_plan_preaggregates_and_broadcasts_checked_dimension(spark, landed):
+def test_gold_plan_broadcasts_checked_dimension_or_preaggregates_for_a_shuffle_join(spark, landed):
     landing, lay = landed
     medallion.run_daily(spark, landing, lay, RUN_TS)
     fact = spark.read.parquet(lay.path("silver", "athlete_event_results"))
     dim = spark.read.parquet(lay.path("silver", "athlete_bio"))
-    plan = medallion.gold_frame(fact, dim, ATHLETE_GOLD, RUN_TS)._jdf.queryExecution() \
-        .executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-    assert "BatchEvalPython" not in plan
+
+    def plan(max_bytes):
+        return medallion.gold_frame(fact, dim, ATHLETE_GOLD, RUN_TS, max_broadcast_bytes=max_bytes) \
+            ._jdf.queryExecution().executedPlan().toString()
+
+    small = plan(medallion.DEFAULT_BROADCAST_BYTES)
+    assert "BroadcastHashJoin" in small and "BatchEvalPython" not in small
+    assert small.count("Exchange hashpartitioning") == 1  # only the grouping shuffles
+    auto = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = plan(-1)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", auto)
+    assert "SortMergeJoin" in big and "BroadcastHashJoin" not in big
+    assert "partial_count(1)" in big  # the fact side is reduced before the join
+
+
+def test_gold_means_equal_with_and_without_broadcast(spark, landed):
+    landing, lay = landed
+    medallion.run_daily(spark, landing, lay, RUN_TS)
+    fact = spark.read.parquet(lay.path("silver", "athlete_event_results"))
+    dim = spark.read.parquet(lay.path("silver", "athlete_bio"))
+    auto = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = sorted(map(str, medallion.gold_frame(fact, dim, ATHLETE_GOLD, RUN_TS,
+                                                        max_broadcast_bytes=-1).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", auto)
+    broadcast = sorted(map(str, medallion.gold_frame(fact, dim, ATHLETE_GOLD, RUN_TS).collect()))
+    assert shuffled == broadcast
 
 
 def test_single_line_landing_read_splits_files_and_keeps_rows(spark, scratch, sf001):
