@@ -89,3 +89,49 @@ def test_enrichment_means_equal_under_every_join_plan(spark, sf001):
         assert rows(max_broadcast_bytes=-1, preaggregate=False) == broadcast
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", auto)
+
+
+def test_hot_key_shuffle_join_matches_brute_force(spark):
+    from refinery.plans.enrichment import enriched_aggregate
+
+    # Athlete 1 holds a third of all result rows; the rest holds null keys,
+    # repeated rows, an athlete without a dimension row and null group values.
+    results = []
+    for i in range(900):
+        athlete = 1 if i % 3 == 0 else (None if i % 50 == 1 else 2 + i % 40)
+        medal = None if i % 7 == 0 else ("Gold" if i % 2 else "Silver")
+        results.append((athlete, f"sport{i % 4}", medal, "NOC" if i % 5 else None))
+    results += results[:30]
+    dims = [(a, None if a == 5 else ("M" if a % 2 else "F"), 150.0 + a * 0.35, 40.0 + a * 0.05)
+            for a in range(1, 40)]
+    res = spark.createDataFrame(results, "athlete_id long, sport string, medal string, country_noc string")
+    dim = spark.createDataFrame(dims, "athlete_id long, sex string, height double, weight double")
+
+    sums = {}
+    by_id = {a: (sex, h, w) for a, sex, h, w in dims}
+    for athlete, sport, medal, noc in results:
+        if athlete not in by_id:
+            continue
+        sex, h, w = by_id[athlete]
+        acc = sums.setdefault((sport, medal, sex, noc), [Decimal(0), Decimal(0), 0])
+        acc[0] += Decimal(repr(h))
+        acc[1] += Decimal(repr(w))
+        acc[2] += 1
+
+    def rounded(total, n):
+        return float((total / n).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP))
+
+    expected = {k: (rounded(h, n), rounded(w, n)) for k, (h, w, n) in sums.items()}
+    auto = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = enriched_aggregate(res, dim, timestamp=F.lit(None).cast("timestamp"),
+                                 max_broadcast_bytes=-1)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        got = {(r.sport, r.medal, r.sex, r.country_noc): (r.avg_height, r.avg_weight)
+               for r in out.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", auto)
+    assert "BroadcastHashJoin" not in plan
+    assert "partial_count(1)" in plan  # the hot key is collapsed before the join's shuffle
+    assert got == expected
