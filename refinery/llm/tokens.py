@@ -28,8 +28,8 @@ from refinery.llm.columns import named, with_results
 
 #: The split pattern published with the rank files.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Matches whose ids a worker keeps; about 60 MB.
-REMEMBERED = 300_000
+#: Matches whose ids a worker keeps; about 40 MB.
+REMEMBERED = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -78,11 +78,11 @@ def _pieces(model: str) -> Pieces:
     return Pieces(Tokenizer.from_str(model))
 
 
-@lru_cache(maxsize=2)
-def _token_bytes(model: str) -> list[bytes]:
+def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
+    """The bytes of each id: its characters, taken back through the byte table."""
     byte_of = {c: b for b, c in byte_table().items()}
-    vocabulary = Tokenizer.from_str(model).get_vocab()
-    found = [b""] * (max(vocabulary.values()) + 1)
+    vocabulary = tokenizer.get_vocab()
+    found = [b""] * (max(vocabulary.values(), default=-1) + 1)
     for token, i in vocabulary.items():
         found[i] = bytes(map(byte_of.__getitem__, token))
     return found
@@ -103,25 +103,26 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str
     text at which each token begins. Null and empty texts get empty arrays;
     special tokens are never made. Texts of any length are encoded whole.
     """
-    model = df.sparkSession.sparkContext.broadcast(build_tokenizer(ranks).to_str())
+    tokenizer = build_tokenizer(ranks)
+    model = df.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+    lengths = np.array([*map(len, token_bytes(tokenizer))], np.int32) if starts else None
     names = [ids, starts] if starts else [ids]
 
     @F.arrow_udf(StructType([StructField(n, ArrayType(IntegerType())) for n in names]))
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces, split = _pieces(model.value), regex.compile(SPLIT).findall
-        lengths = np.array([*map(len, _token_bytes(model.value))]) if starts else None
         for batch in batches:
-            texts = [t or "" for t in batch.to_pylist()]
-            found = [b"".join(map(pieces.__getitem__, split(t))) for t in texts]
-            ends = np.cumsum([0, *map(len, found)]) // 4
-            values = np.frombuffer(b"".join(found), np.int32)
-            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))]
-            if starts:
-                each = [character_starts(t, lengths[values[a:b]])
-                        for t, a, b in zip(texts, ends, ends[1:])]
-                lists.append(pa.ListArray.from_arrays(
-                    pa.array(ends, pa.int32()), pa.array(np.concatenate([*each, values[:0]]))))
-            yield pa.StructArray.from_arrays(lists, names)
+            sizes, values, places = [0], [b""], [np.zeros(0, np.int32)]
+            for text in batch:
+                text = text.as_py() or ""
+                found = b"".join(map(pieces.__getitem__, split(text)))
+                sizes.append(len(found) // 4)
+                values.append(found)
+                if starts:
+                    places.append(character_starts(text, lengths[np.frombuffer(found, np.int32)]))
+            ends = pa.array(np.cumsum(sizes), pa.int32())
+            arrays = [np.frombuffer(b"".join(values), np.int32), np.concatenate(places)][:len(names)]
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, pa.array(a)) for a in arrays], names)
 
     return with_results(df, encoded(named(text)), names)
 
@@ -133,11 +134,11 @@ def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "ids",
     A null array gives no bytes. A list cut inside a character gives that
     character's first bytes, so lists may be decoded apart and joined later.
     """
-    model = df.sparkSession.sparkContext.broadcast(build_tokenizer(ranks).to_str())
+    table = df.sparkSession.sparkContext.broadcast(token_bytes(build_tokenizer(ranks)))
 
     @F.arrow_udf("binary")
     def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = _token_bytes(model.value).__getitem__
+        token = table.value.__getitem__
         for batch in batches:
             ends = batch.offsets.to_numpy()
             values = batch.values.to_numpy(zero_copy_only=False)
