@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROWS_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
+
 
 def utf8(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; a null counts as empty text."""
@@ -35,8 +37,13 @@ def named(column: str) -> Column:
 def with_results(df: DataFrame, results: Column, names: Iterable[str]) -> DataFrame:
     """``df`` with the fields ``names`` of the struct column ``results`` added.
 
-    A result replaces an input column of the same name (in any case).
+    A result replaces an input column of the same name (in any case). Long
+    texts would make large Arrow batches of Spark's usual 10,000 rows, so a
+    session that hasn't set its own number gets ``BATCH_ROWS``.
     """
+    conf = df.sparkSession.conf
+    if conf.get(ROWS_SETTING) == "10000":
+        conf.set(ROWS_SETTING, BATCH_ROWS)
     names = list(names)
     taken = {n.lower() for n in names}
     kept = [c for c in df.columns if c.lower() not in taken]
