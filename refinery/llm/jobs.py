@@ -12,8 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm import contamination, lines, ngrams, quality, resampling, shards, simhash, tokens
+from refinery.llm import contamination, lines, ngrams, pages, quality, resampling, shards, simhash, tokens, warc
 from refinery.plans.tables import read_table
+from refinery.workspace import run_folder
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -37,6 +38,30 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
                         sha256(ids).alias("ids_sha256"), sha256(F.col("decoded")).alias("decoded_sha256"))
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    raw = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    found = pages.extract_text(raw, pages.train_page_model(raw))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its record in newly written WARC archives tells it."""
+    folder = run_folder(spark, "archives")
+    warc.write_warc(read_table(spark, tables_dir, "pages"), folder, "page_id", "url", "html")
+    records = warc.with_payload(warc.read_warc(spark, folder))
+    kind = warc.header_field("header", "WARC-Type")
+    stored = kind == "response"
+    page = lambda name: F.regexp_extract(warc.header_field("header", name), "record:(.*)>", 1).try_cast("bigint")
+    return records.select(
+        page("WARC-Record-ID").alias("page_id"),
+        F.when(stored, F.octet_length("payload")).otherwise(
+            warc.header_field("http", "Content-Length")).cast("bigint").alias("payload_bytes"),
+        F.when(stored, F.sha1("payload")).otherwise(
+            F.substring_index(warc.header_field("header", "WARC-Payload-Digest"), ":", -1)).alias("payload_digest"),
+        kind.alias("record_type"), page("WARC-Refers-To").alias("refers_to"))
+
+
 def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sample of the documents by how much they read like the labelled good ones.
 
