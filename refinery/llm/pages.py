@@ -8,7 +8,8 @@ being content. The text of the likely nodes is the main text.
 
 The potentials are counted on labelled pages: a page with one ``article`` or
 ``main`` element labels itself. Names that usually mark content or its
-surroundings speak for themselves, so that pages of other makes work too.
+surroundings speak for themselves, so that pages of other makes work too. All
+that lies inside an element named as surroundings belongs to them.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from refinery.llm.columns import named, with_results
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|</?[a-zA-Z!?][^>]*>""", re.S)
 UNFINISHED = re.compile(r"<[a-zA-Z/!?][^>]*\Z")
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,13 +40,21 @@ ENDS = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr
 ENDS = {tag: tuple(map(set, map(str.split, both))) for tag, both in ENDS.items()}
 PARAGRAPH = ({"p"}, set("td th table button".split()))
 
-AROUND = set("nav menu header footer aside sidebar notice cookie banner ad ads advert advertisement promo sponsor form "
-             "comment comments share social related login search breadcrumb pagination newsletter subscribe".split())
-CONTENT = set("article main content post entry story".split())
-#: Log-odds that such a name gives, and the most that anything learned from labelled pages gives.
-NAMED, LEARNED = 7.0, 0.8
-#: How far a labelled parent and child may agree: odds of about 50 to 1.
-AGREE = 0.98
+#: A name that only says what lies inside or beside an element, such as has-sidebar.
+BESIDE = re.compile(r"\b(?:has|no|with|without)[-_]\w+", re.I)
+WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+
+AROUND = set("""
+    ad ads advert advertisement advertisements advertising adverts aside banner breadcrumb breadcrumbs comment commentlist
+    comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer form gdpr header
+    login masthead menu menus modal nav navbar navigation newsletter notice notices pagination popup promo promotion
+    recommended related replies reply respond responses search share sharing sidebar signup social sponsor sponsored
+    subscribe subscription toolbar topbar trending widget""".split())
+CONTENT = set("article body content entry main post story text".split())
+#: Log-odds that a name gives to content, and the most that each look learned from labelled pages gives.
+NAMED, LEARNED = 5.0, 1.0
+#: The most that content is taken to lie below other elements, and the range of how much of it lies below content.
+BELOW_OTHER, BELOW_CONTENT = 0.03, (0.8, 0.9)
 
 
 @dataclass
@@ -53,15 +62,19 @@ class Node:
     parent: int
     tag: str
     names: set[str] = field(default_factory=set)
+    around: bool = False
     text: int = 0
     linked: int = 0
 
     def looks(self) -> Iterator[str]:
-        yield "tag " + self.tag
-        for name in self.names:
-            yield "name " + name
-        yield f"length {min(8, self.text.bit_length())}"
-        yield f"links {4 * self.linked // self.text if self.text else 5}"
+        """What speaks for or against content; tags and names only where these don't settle it."""
+        if not self.around:
+            yield "tag " + self.tag
+            for name in self.names:
+                yield "name " + name
+        if self.text:
+            yield f"length {min(8, self.text.bit_length())}"
+            yield f"links {4 * self.linked // self.text}"
 
 
 def read_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
@@ -116,7 +129,11 @@ def read_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         else:
             end_block()
             close(*ENDS.get(tag, PARAGRAPH))
-            nodes.append(Node(open_[-1][1], tag, {n for m in NAMES.findall(rest) for n in re.findall("[a-z]+", "".join(m).lower())}))
+            above = open_[-1][1]
+            names = {w.lower() for m in NAMES.findall(rest) for w in WORD.findall(BESIDE.sub("", "".join(m)))}
+            marked = tag != "body" and (tag in AROUND or not names.isdisjoint(AROUND))
+            inside = nodes[above].around and tag != "main" and "main" not in names
+            nodes.append(Node(above, tag, names, marked or inside))
             open_.append((tag, len(nodes) - 1))
             links = 0
     add(UNFINISHED.sub("", page[at:]))
@@ -131,8 +148,7 @@ def own_labels(nodes: list[Node]) -> list[bool] | None:
     labels: list[bool] = []
     for node in nodes:
         inside = bool(labels) and labels[node.parent]
-        around = node.tag in AROUND or node.names & AROUND
-        labels.append(node.tag in ("article", "main") or (inside and not around))
+        labels.append(not node.around and (inside or node.tag in ("article", "main")))
     return labels
 
 
@@ -147,7 +163,7 @@ class PageModel:
         """Each node's probability of being content, by sum-product over the tree."""
         own = [[1 - 1e-9, 1e-9]]  # the page as a whole isn't content
         for node in nodes[1:]:
-            odds = math.exp(max(-30.0, min(30.0, sum(self.looks.get(x, 0.0) for x in node.looks()))))
+            odds = math.exp(-30.0 if node.around else min(30.0, sum(self.looks.get(x, 0.0) for x in node.looks())))
             own.append([1 / (1 + odds), odds / (1 + odds)])
         under, over = self.follows
         up = [(1.0, 1.0)] * len(nodes)
@@ -201,12 +217,11 @@ def train_page_model(pages: DataFrame, page: str = "html", most_pages: int = 200
     for look in {look for look, _ in n if not look.startswith(("under", "all"))}:
         ratio = math.log((n[look, True] + 1) / every[1]) - math.log((n[look, False] + 1) / every[0])
         looks[look] = max(-LEARNED, min(LEARNED, ratio))
-    for name in AROUND | CONTENT:
-        for look in ("tag " + name, "name " + name):
-            looks[look] = NAMED if name in CONTENT else -NAMED
+    looks |= dict.fromkeys(("tag article", "tag main", *("name " + name for name in CONTENT)), NAMED)
     follows = [(n[f"under {above}", True] + 1) / (n[f"under {above}", True] + n[f"under {above}", False] + 2)
                for above in (False, True)]
-    return PageModel(looks, (min(1 - AGREE, follows[0]), max(AGREE, follows[1])))
+    low, high = BELOW_CONTENT
+    return PageModel(looks, (min(BELOW_OTHER, follows[0]), max(low, min(high, follows[1]))))
 
 
 def extract_text(df: DataFrame, model: PageModel, page: str = "html", result: str = "text") -> DataFrame:

@@ -19,6 +19,11 @@ MAKES = {
             "<section id='comments'><p>I disagree with all of this.</p></section><form><label>Mail</label><p>Join</p></form>",
     "divisions": "<div class='top-menu'><a href=/a>A</a> <a href=/b>B</a></div><div class='cookie-notice'><p>We use cookies.</p>"
                  "</div><div class='post-content'>{}</div><div class='sidebar'><p>Related</p></div><div id='footer'>2020</div>",
+    "grid": "<body class='has-sidebar'><div class=siteHeader><p>News of the town</p></div><div id='main-content'><div><div class=c8>{}"
+            "<div class='related-posts'><ul><li><a href=/r>Read on</a></ul></div></div><div class='c4 sidebar'><p>Most read this week, "
+            "a longer text of the site.</p></div></div></div><section id=comments><ol><li><div class=content><p>A reader wrote this "
+            "long comment.</p><p>And a second paragraph of it.</p></div></ol></section></body>",
+    "unnamed": "<div><ul><li><a href=/1>One</a><li><a href=/2>Two</a></ul></div><div>{}</div><div><a href=/3>Imprint</a></div>",
 }
 
 
@@ -44,9 +49,9 @@ def test_odd_pages(spark, model):
 
 
 def test_marginals_equal_the_sum_over_all_labellings(model):
-    nodes, _ = pages.read_page("<div><article><p>one two three</p><ul><li>x</ul></article><p>y</p></div>")
+    nodes, _ = pages.read_page("<div><article><p>one two three</p><ul class=menu><li>x</ul></article><p>y</p></div>")
     odds = [sum(model.looks.get(x, 0) for x in n.looks()) for n in nodes]
-    own = [1e-9, *(1 / (1 + math.exp(-o)) for o in odds[1:])]
+    own = [1e-9, *(0.0 if n.around else 1 / (1 + math.exp(-o)) for n, o in zip(nodes[1:], odds[1:]))]
     total, content = 0.0, [0.0] * len(nodes)
     for case in range(2 ** len(nodes)):
         y = [case >> i & 1 for i in range(len(nodes))]
