@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
@@ -34,16 +34,21 @@ def named(column: str) -> Column:
     return F.col("`" + column.replace("`", "``") + "`")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Give Arrow batches ``BATCH_ROWS`` rows, unless the session has set its own number.
+
+    With Spark's usual 10,000 rows, long texts would fill a worker's memory.
+    """
+    if spark.conf.get(ROWS_SETTING) == "10000":
+        spark.conf.set(ROWS_SETTING, BATCH_ROWS)
+
+
 def with_results(df: DataFrame, results: Column, names: Iterable[str]) -> DataFrame:
     """``df`` with the fields ``names`` of the struct column ``results`` added.
 
-    A result replaces an input column of the same name (in any case). Long
-    texts would make large Arrow batches of Spark's usual 10,000 rows, so a
-    session that hasn't set its own number gets ``BATCH_ROWS``.
+    A result replaces an input column of the same name (in any case).
     """
-    conf = df.sparkSession.conf
-    if conf.get(ROWS_SETTING) == "10000":
-        conf.set(ROWS_SETTING, BATCH_ROWS)
+    bound_batches(df.sparkSession)
     names = list(names)
     taken = {n.lower() for n in names}
     kept = [c for c in df.columns if c.lower() not in taken]

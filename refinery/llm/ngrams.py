@@ -24,12 +24,12 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm.columns import in_parts, named, utf8, with_results
+from refinery.llm.columns import bound_batches, in_parts, named, utf8, with_results
 from refinery.llm.quality import word_hashes
 from refinery.workspace import run_folder
 
 #: Tokens that a task adds up before it passes counts on, and those that fill one file.
-TASK_TOKENS, FILE_TOKENS = 1 << 23, 1 << 22
+TASK_TOKENS, FILE_TOKENS = 1 << 22, 1 << 21
 UNKNOWN = np.uint64(2**32 - 1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 PACKED = "bucket int, keys binary, counts binary"
@@ -278,6 +278,7 @@ class LanguageModel:
 def train_language_model(df: DataFrame, text: str = "text", fetch: bool | None = None) -> LanguageModel:
     """Count the words and pairs of all texts and write the model below the shared folder."""
     spark = df.sparkSession
+    bound_batches(spark)
     folders = {name: run_folder(spark, name) for name in ("words", "pairs", "contexts")}
     texts = df.select(named(text))
     size = texts.agg(F.sum(F.octet_length(named(text))), F.count(F.lit(1))).first()
