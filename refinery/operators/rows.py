@@ -13,25 +13,6 @@ from refinery.operators.join import DEFAULT_BROADCAST_BYTES, size_bound_bytes
 from refinery.workspace import shared_root
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread the rows over ``partitions`` tasks (default: the session's cores) when the
-    input comes in fewer, so CPU-heavy per-row work such as JSON parsing runs on
-    every core.
-
-    A scan of a large table already has many splits, so this adds no shuffle
-    there; it only fires for inputs stored as a few unsplittable files. Streams
-    are left as they are.
-    """
-    if df.isStreaming:
-        return df
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    # Hash of all columns: deterministic, so a retried task gets the same rows, and
-    # unlike round-robin it needs no sort before the shuffle.
-    return df.repartition(target, *df.columns)
-
-
 def drop_duplicate_rows(df: DataFrame, columns: Iterable[str] | None = None,
                         hash_first: bool = False,
                         max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
@@ -48,7 +29,7 @@ def drop_duplicate_rows(df: DataFrame, columns: Iterable[str] | None = None,
     with a unique hash are kept as they are, without a shuffle, and only rows
     whose hash repeats go through the full-row de-duplication, which compares
     every column, so hash collisions never merge different rows. Above the
-    bound the plain plan is used. The input is read twice.
+    bound the plain plan is used. The input is read three times.
     """
     base = df if columns is None else df.select(*columns)
     if not hash_first:

@@ -25,7 +25,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from refinery.functions.json import decode_json, is_json_object, message_value_text
 from refinery.operators.aggregate import exact_means
 from refinery.operators.join import DEFAULT_BROADCAST_BYTES, fits_broadcast
-from refinery.operators.rows import keep_valid_measures, spread
+from refinery.operators.rows import keep_valid_measures
 
 # Fixed schema of a result message: eleven fields, all nullable.
 RESULT_SCHEMA = StructType([
@@ -64,7 +64,7 @@ def decode_results(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     text = message_value_text("value")
     data = F.when(is_json_object(text), decode_json(text, RESULT_SCHEMA))
-    return (spread(records).select(*keep, data.alias("_m"))
+    return (records.select(*keep, data.alias("_m"))
             .select(*keep, *[f"_m.{c}" for c in RESULT_COLUMNS]))
 
 
@@ -77,7 +77,7 @@ def classify_records(records: DataFrame) -> DataFrame:
     text = message_value_text("value")
     ok = is_json_object(text)
     data = decode_json(text, RESULT_SCHEMA)
-    return spread(records).select(
+    return records.select(
         "partition", "offset",
         F.when(ok, F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"),
         F.when(~ok, text).alias("raw"),

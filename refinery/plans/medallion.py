@@ -230,15 +230,20 @@ def build_gold(spark: SparkSession, layers: Layers, spec: GoldSpec, run_ts: dt.d
 def run_daily(spark: SparkSession, landing_dir: str, layers: Layers, run_ts: dt.datetime,
               spec: GoldSpec = ATHLETE_GOLD, tables: Sequence[str] | None = None,
               skip_missing: bool = False, preview_rows: Mapping[str, int] | None = None,
-              multi_line: bool = True) -> RunReport:
+              multi_line: bool = True,
+              schemas: Mapping[str, StructType] | None = None) -> RunReport:
     """Run bronze, silver and gold in strict order; any failure stops the run.
 
+    ``schemas`` (table -> schema) spares the landing read its pass for type
+    inference. If a table that gold needs was skipped, gold stays as it is and
+    its count in the report is None.
+
     ``preview_rows`` (stage -> n) prints a bounded preview and the column
     layout after each stage write, as an operator check. ``multi_line`` is
     passed to the landing read.
     """
     tables = list(tables) if tables is not None else [spec.dim, spec.fact]
-    report = land_tables(spark, landing_dir, layers, tables, skip_missing, multi_line=multi_line)
+    report = land_tables(spark, landing_dir, layers, tables, skip_missing, schemas, multi_line)
     if preview_rows:
         for t in tables:
             if t not in report.skipped:
@@ -250,6 +255,11 @@ def run_daily(spark: SparkSession, landing_dir: str, layers: Layers, run_ts: dt.
         report.counts.append(StageCount("silver", t, rows_in, rows_out))
         if preview_rows:
             preview_table(spark, layers.path("silver", t), preview_rows.get("silver", 40))
+    missing = [t for t in (spec.dim, spec.fact) if t in report.skipped]
+    if missing:
+        print(f"gold: {spec.name} left as it is, nothing landed for {', '.join(missing)}")
+        report.counts.append(StageCount("gold", spec.name, None, None))
+        return report
     pairs, groups = build_gold(spark, layers, spec, run_ts)
     report.counts.append(StageCount("gold", spec.name, pairs, groups))
     if preview_rows:

@@ -163,4 +163,4 @@ def results_stream_job(spark: SparkSession, bio: DataFrame, results: DataFrame,
     stage_job_inputs(spark, bio, results, topic, athletes_path)
     stream = enrichment_stream(spark, topic, spark.read.parquet(athletes_path), max_per_batch)
     run_snapshots(stream, f"{work_dir}/history", f"{work_dir}/checkpoint")
-    return sinks.latest(sinks.read_history(spark, f"{work_dir}/history")).select(*OUTPUT)
+    return sinks.read_latest(spark, f"{work_dir}/history").select(*OUTPUT)

@@ -53,6 +53,15 @@ def latest(history_df: DataFrame, version_column: str = "batch_id") -> DataFrame
     return history_df.join(top, version_column)
 
 
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest finished snapshot with its ``batch_id``; no other snapshot is read."""
+    finished = _batch_folders(spark, path)
+    if not finished:
+        raise FileNotFoundError(f"no finished snapshot under {path}")
+    return (spark.read.parquet(f"{path}/batch_id={finished[-1]}")
+            .withColumn("batch_id", F.lit(finished[-1]).cast("long")))
+
+
 def fan_out(topic: Topic, table_path: str, columns: Sequence[str]) -> BatchFn:
     """Sink sending each batch to ``topic`` as JSON and to the history table."""
 
@@ -71,13 +80,15 @@ def fan_out(topic: Topic, table_path: str, columns: Sequence[str]) -> BatchFn:
 
 
 def _batch_folders(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids with a ``batch_id=N`` folder under ``path``, found by listing folders only."""
+    """Batch ids with a finished ``batch_id=N`` folder under ``path``, found by listing folders only."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return []
-    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+    done = jvm.org.apache.hadoop.fs.Path
+    names = [st.getPath().getName() for st in fs.listStatus(root)
+             if st.isDirectory() and fs.exists(done(st.getPath(), "_SUCCESS"))]
     return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
 
 

@@ -89,6 +89,17 @@ def test_missing_landing_file_fails_unless_skipping(spark, scratch):
         ("athlete_bio", 4), ("athlete_event_results", None)]
 
 
+def test_gold_stays_when_a_table_was_skipped(spark, landed, tmp_path):
+    landing, lay = landed
+    medallion.run_daily(spark, landing, lay, RUN_TS)
+    gold = spark.read.parquet(lay.path("gold", medallion.ATHLETE_GOLD.name))
+    before = sorted(map(str, gold.collect()))
+    report = medallion.run_daily(spark, str(tmp_path / "nothing"), lay, RUN_TS.replace(year=2030), skip_missing=True)
+    assert sorted(report.skipped) == ["athlete_bio", "athlete_event_results"]
+    assert report.counts[-1] == medallion.StageCount("gold", medallion.ATHLETE_GOLD.name, None, None)
+    assert sorted(map(str, spark.read.parquet(lay.path("gold", medallion.ATHLETE_GOLD.name)).collect())) == before
+
+
 def test_gold_plan_broadcasts_checked_dimension_or_preaggregates_for_a_shuffle_join(spark, landed):
     landing, lay = landed
     medallion.run_daily(spark, landing, lay, RUN_TS)

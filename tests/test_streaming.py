@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from refinery.plans.athletes import publish_results
@@ -75,6 +77,20 @@ def test_upsert_replay_and_null_keys(spark, scratch):
     assert got == sorted([("a", None, 3.0), ("b", "x", 2.0), (None, None, 5.0)], key=str)
 
 
+def test_unfinished_folders_are_ignored(spark, scratch):
+    cols = "k string, v double"
+    upsert, history = sinks.upsert(f"{scratch}/t", ["k"], compact_every=1), sinks.history(f"{scratch}/h")
+    for sink in (upsert, history):
+        sink(spark.createDataFrame([("a", 1.0)], cols), 0)
+        sink(spark.createDataFrame([("a", 2.0)], cols), 1)
+    for folder in ("t/base/batch_id=2", "h/batch_id=2"):  # as a write that was cut off leaves them
+        os.makedirs(f"{scratch}/{folder}/_temporary")
+    assert [tuple(r) for r in sinks.read_upserted(spark, f"{scratch}/t", ["k"]).collect()] == [("a", 2.0)]
+    latest = sinks.read_latest(spark, f"{scratch}/h")
+    assert [tuple(r) for r in latest.collect()] == [("a", 2.0, 1)]
+    assert all("batch_id=1/" in f for f in latest.inputFiles())
+
+
 def test_restart_counts_every_message_once(spark, scratch):
     bio = valid_athletes(spark.createDataFrame(BIO, BIO_SCHEMA))
     results = spark.createDataFrame(RESULTS * 10, RESULT_COLS)
