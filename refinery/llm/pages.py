@@ -1,15 +1,16 @@
 """Main text of web pages by a tree-structured graphical model.
 
-The block elements of a page form a tree. Every node is content or not; its own
-look (tag, names, length, links) speaks for one of the two, and a potential
-between parent and child makes neighbours agree. Sum-product messages, first
+The block elements of a page form a tree. Every node belongs to the page's frame,
+its content or its surroundings; its own look (tag, names, length, links) speaks
+for one of them, and a potential between parent and child makes neighbours agree. Sum-product messages, first
 from the leaves up and then from the root down, give each node's probability of
 being content. The text of the likely nodes is the main text.
 
 The potentials are counted on labelled pages: a page with one ``article`` or
 ``main`` element labels itself. Names that usually mark content or its
-surroundings speak for themselves, so that pages of other makes work too. All
-that lies inside an element named as surroundings belongs to them.
+surroundings speak for themselves, so that pages of other makes work too. A name
+of surroundings makes it likely that they begin at its element, but what lies
+inside can outweigh it: an article's wrapper may be named after a sidebar.
 """
 
 from __future__ import annotations
@@ -40,8 +41,8 @@ ENDS = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr
 ENDS = {tag: tuple(map(set, map(str.split, both))) for tag, both in ENDS.items()}
 PARAGRAPH = ({"p"}, set("td th table button".split()))
 
-#: A name that only says what lies inside or beside an element, such as has-sidebar.
-BESIDE = re.compile(r"\b(?:has|no|with|without)[-_]\w+", re.I)
+#: A name that only says what lies inside or beside an element or what it is about, such as has-sidebar or category-cookies.
+BESIDE = re.compile(r"(?<![\w-])(?:has|no|with|without|category|cat|tag|topic)[-_][\w-]+", re.I)
 WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 AROUND = set("""
@@ -51,8 +52,20 @@ AROUND = set("""
     recommended related replies reply respond responses search share sharing sidebar signup social sponsor sponsored
     subscribe subscription toolbar topbar trending widget""".split())
 CONTENT = set("article body content entry main post story text".split())
+#: Names of surroundings that also stand on elements around a whole page, and words that say so of other names.
+WRAPS, WRAPPER = {"form"}, set("container layout outer page wrap wrapper".split())
+#: An element that holds one of these is no part of the surroundings for being a wrapper.
+PARTS = set("aside banner footer header masthead nav navbar sidebar".split())
+REMARKS = set("comment comments replies reply".split())
 #: Log-odds that a name gives to content, and the most that each look learned from labelled pages gives.
 NAMED, LEARNED = 5.0, 1.0
+FRAME, MAIN, AROUND_IT = range(3)
+#: How far an element speaks for surroundings that begin at it.
+UNMARKED, HINTED, MARKED = range(3)
+#: Log potentials: surroundings that begin at an element without or with a hint, a marked element that doesn't begin
+#: them, an element inside them that isn't part of them, and the part of a content name that counts only where content
+#: begins in the frame.
+BEGIN, PASSED_OVER, LEFT, BEGIN_CONTENT = (-6.0, -2.3), -6.0, -6.0, 2.8
 #: The most that content is taken to lie below other elements, and the range of how much of it lies below content.
 BELOW_OTHER, BELOW_CONTENT = 0.03, (0.8, 0.9)
 
@@ -62,13 +75,13 @@ class Node:
     parent: int
     tag: str
     names: set[str] = field(default_factory=set)
-    around: bool = False
+    mark: int = UNMARKED
     text: int = 0
     linked: int = 0
 
     def looks(self) -> Iterator[str]:
-        """What speaks for or against content; tags and names only where these don't settle it."""
-        if not self.around:
+        """What speaks for or against content; names of marked elements speak by the mark."""
+        if self.mark != MARKED:
             yield "tag " + self.tag
             for name in self.names:
                 yield "name " + name
@@ -77,11 +90,21 @@ class Node:
             yield f"links {4 * self.linked // self.text}"
 
 
+def mark_of(tag: str, names: set[str]) -> int:
+    """How far tag and names say that surroundings begin at an element."""
+    found = (names | {tag}) & AROUND
+    if tag == "body" or not found:
+        return UNMARKED
+    whole = tag in ("article", "main") and found.isdisjoint(REMARKS)
+    return HINTED if whole or found <= WRAPS or not names.isdisjoint(WRAPPER) else MARKED
+
+
 def read_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """The block elements in page order, parents first, and the text blocks with their elements."""
     nodes, blocks = [Node(0, "page")], []
     open_: list[tuple[str, int]] = [("page", 0)]
     words: list[str] = []
+    hinted: list[tuple[int, int]] = []
     links = at = 0
 
     def add(text: str) -> None:
@@ -131,9 +154,15 @@ def read_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             close(*ENDS.get(tag, PARAGRAPH))
             above = open_[-1][1]
             names = {w.lower() for m in NAMES.findall(rest) for w in WORD.findall(BESIDE.sub("", "".join(m)))}
-            marked = tag != "body" and (tag in AROUND or not names.isdisjoint(AROUND))
-            inside = nodes[above].around and tag != "main" and "main" not in names
-            nodes.append(Node(above, tag, names, marked or inside))
+            mark = mark_of(tag, names)
+            if tag in PARTS or not names.isdisjoint(PARTS) and mark == MARKED:
+                for depth, node in hinted:
+                    if depth < len(open_) and open_[depth][1] == node:
+                        nodes[node].mark = UNMARKED
+                hinted.clear()
+            nodes.append(Node(above, tag, names, mark))
+            if mark == HINTED:
+                hinted.append((len(open_), len(nodes) - 1))
             open_.append((tag, len(nodes) - 1))
             links = 0
     add(UNFINISHED.sub("", page[at:]))
@@ -147,11 +176,20 @@ def own_labels(nodes: list[Node]) -> list[bool] | None:
         return None
     labels: list[bool] = []
     for node in nodes:
-        inside = bool(labels) and labels[node.parent]
-        labels.append(not node.around and (inside or node.tag in ("article", "main")))
+        inside = bool(labels) and labels[node.parent] and node.mark != MARKED
+        labels.append(inside or node.tag in ("article", "main"))
     return labels
 
 
+def in_surroundings(nodes: list[Node]) -> list[bool]:
+    """Which nodes are marked or lie inside a marked one, up to an ``article`` or ``main`` element."""
+    found: list[bool] = []
+    for node in nodes:
+        inside = bool(found) and found[node.parent] and node.tag not in ("article", "main")
+        found.append(inside or node.mark == MARKED)
+    return found
+
+
 @dataclass(frozen=True)
 class PageModel:
     """Likelihood ratios of looks, and how often a child is content below each kind of parent."""
@@ -159,29 +197,50 @@ class PageModel:
     looks: dict[str, float]
     follows: tuple[float, float]
 
+    def own(self, node: Node) -> tuple[tuple[float, float, float], tuple[int, bool]]:
+        """How well a node's look fits the frame, the content and the surroundings, and its key in ``between``."""
+        looks = [self.looks.get(x, 0.0) for x in node.looks()]
+        named = NAMED in looks
+        odds = max(-30.0, min(30.0, sum(looks) - named * BEGIN_CONTENT))
+        # Text of surroundings can look like content, so only what begins at an element tells these two apart.
+        return (1.0, math.exp(odds), math.exp(max(0.0, odds))), (node.mark, named)
+
+    def between(self) -> dict[tuple[int, bool], list[tuple[float, float, float]]]:
+        """By a child's mark and whether it is named as content: for each kind of parent, potentials of the child's kinds."""
+        under, over = self.follows
+        left = math.exp(LEFT)
+        tables = {}
+        for mark in (UNMARKED, HINTED, MARKED):
+            begin, stay = (1.0, math.exp(PASSED_OVER)) if mark == MARKED else (math.exp(BEGIN[mark]), 1.0)
+            for named in (False, True):
+                tables[mark, named] = [(stay * (1 - under), stay * under * math.exp(named * BEGIN_CONTENT), begin),
+                                       (stay * (1 - over), stay * over, begin), (left * (1 - under), left * under, over)]
+        return tables
+
     def content(self, nodes: list[Node]) -> list[float]:
         """Each node's probability of being content, by sum-product over the tree."""
-        own = [[1 - 1e-9, 1e-9]]  # the page as a whole isn't content
+        between, own, tables = self.between(), [[1.0, 0.0, 0.0]], [[]]  # the page as a whole is frame
         for node in nodes[1:]:
-            odds = math.exp(-30.0 if node.around else min(30.0, sum(self.looks.get(x, 0.0) for x in node.looks())))
-            own.append([1 / (1 + odds), odds / (1 + odds)])
-        under, over = self.follows
-        up = [(1.0, 1.0)] * len(nodes)
+            fits, key = self.own(node)
+            own.append([*fits])
+            tables.append(between[key])
+        up = [(1.0, 1.0, 1.0)] * len(nodes)
         for i in range(len(nodes) - 1, 0, -1):
-            no, yes = own[i]
-            message = no * (1 - under) + yes * under, no * (1 - over) + yes * over
-            up[i] = message
+            x, y, z = own[i]
+            a, b, c = (p * x + q * y + r * z for p, q, r in tables[i])
+            up[i] = a, b, c
             above = own[nodes[i].parent]
-            no, yes = above[0] * message[0], above[1] * message[1]
-            above[:] = no / (no + yes), yes / (no + yes)
-        found = [own[0][1]]
+            x, y, z = above[0] * a, above[1] * b, above[2] * c
+            whole = x + y + z
+            above[:] = x / whole, y / whole, z / whole
+        found = [(1.0, 0.0, 0.0)]
         for i in range(1, len(nodes)):
-            whole = found[nodes[i].parent]
-            no, yes = (1 - whole) / up[i][0], whole / up[i][1]
-            down = no * (1 - under) + yes * (1 - over), no * under + yes * over
-            no, yes = own[i][0] * down[0], own[i][1] * down[1]
-            found.append(yes / (no + yes))
-        return found
+            x, y, z = (f / u for f, u in zip(found[nodes[i].parent], up[i]))
+            a, b, c = tables[i]
+            x, y, z = (own[i][k] * (x * a[k] + y * b[k] + z * c[k]) for k in (FRAME, MAIN, AROUND_IT))
+            whole = x + y + z
+            found.append((x / whole, y / whole, z / whole))
+        return [f[MAIN] for f in found]
 
     def main_text(self, page: str) -> str:
         nodes, blocks = read_page(page)
@@ -200,8 +259,10 @@ def train_page_model(pages: DataFrame, page: str = "html", most_pages: int = 200
             for text in batch.column(0).to_pylist():
                 nodes, _ = read_page(text or "")
                 labels = own_labels(nodes)
+                around = in_surroundings(nodes)
                 for i, node in enumerate(nodes if labels else []):
-                    total.update((x, labels[i]) for x in node.looks())
+                    total.update((x, labels[i]) for x in node.looks()
+                                 if not around[i] or x.startswith(("length", "links")))
                     total["all", labels[i]] += 1
                     if i:
                         total[f"under {labels[node.parent]}", labels[i]] += 1

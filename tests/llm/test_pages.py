@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-import math
+import itertools
 
 import pytest
 
@@ -23,6 +23,17 @@ MAKES = {
             "<div class='related-posts'><ul><li><a href=/r>Read on</a></ul></div></div><div class='c4 sidebar'><p>Most read this week, "
             "a longer text of the site.</p></div></div></div><section id=comments><ol><li><div class=content><p>A reader wrote this "
             "long comment.</p><p>And a second paragraph of it.</p></div></ol></section></body>",
+    "category": "<nav><a href=/>Home</a></nav><article class='post category-cookies tag-search'>{}</article><footer>us</footer>",
+    "about cookies": "<nav><a href=/>Home</a></nav><article id=cookies>{}</article><footer>us</footer>",
+    "sidebar wrap": "<div class=site-header><p>News of the town</p></div><div id='content-sidebar-wrap'><div id='content'>{}</div>"
+                    "<div id=sidebar><p>Most read this week, a longer text of the site.</p></div></div><div id=footer>2020</div>",
+    "form": "<body><form id=aspnetForm action=/><div id=header><p>News of the town</p></div><div><div>{}</div></div>"
+            "<div id=footer><p>A longer text about the makers of this site.</p></div></form></body>",
+    "form with article": "<form id=form1><article>{}</article></form>",
+    "many comments": "<div class=entry>{}</div><div id=comments>" + "<div><div class=content><p>A reader wrote this long comment "
+                     "about the text.</p><p>And a second paragraph of it.</p></div></div>" * 50 + "</div>",
+    "teasers": "<main>{}</main><div class=sidebar>" + "<article><h2>Other news</h2><p>A few words about other news of this "
+               "week.</p></article>" * 9 + "</div>",
     "unnamed": "<div><ul><li><a href=/1>One</a><li><a href=/2>Two</a></ul></div><div>{}</div><div><a href=/3>Imprint</a></div>",
 }
 
@@ -50,17 +61,15 @@ def test_odd_pages(spark, model):
 
 def test_marginals_equal_the_sum_over_all_labellings(model):
     nodes, _ = pages.read_page("<div><article><p>one two three</p><ul class=menu><li>x</ul></article><p>y</p></div>")
-    odds = [sum(model.looks.get(x, 0) for x in n.looks()) for n in nodes]
-    own = [1e-9, *(0.0 if n.around else 1 / (1 + math.exp(-o)) for n, o in zip(nodes[1:], odds[1:]))]
+    fits, keys = zip(((1.0, 0.0, 0.0), None), *map(model.own, nodes[1:]))
+    between = model.between()
     total, content = 0.0, [0.0] * len(nodes)
-    for case in range(2 ** len(nodes)):
-        y = [case >> i & 1 for i in range(len(nodes))]
+    for kinds in itertools.product(range(3), repeat=len(nodes)):
         chance = 1.0
         for i, n in enumerate(nodes):
-            chance *= own[i] if y[i] else 1 - own[i]
+            chance *= fits[i][kinds[i]]
             if i:
-                follows = model.follows[y[n.parent]]
-                chance *= follows if y[i] else 1 - follows
+                chance *= between[keys[i]][kinds[n.parent]][kinds[i]]
         total += chance
-        content = [c + chance * v for c, v in zip(content, y)]
+        content = [c + chance * (k == pages.MAIN) for c, k in zip(content, kinds)]
     assert model.content(nodes) == pytest.approx([c / total for c in content])
