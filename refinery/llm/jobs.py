@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.llm import contamination, lines, ngrams, pages, quality, resampling, shards, simhash, tokens, warc
+from refinery.operators.join import bounded_broadcast
 from refinery.plans.tables import read_table
 from refinery.workspace import run_folder
 
@@ -70,15 +71,16 @@ def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels")
     share = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    good = labelled_texts(docs, labels.where("quality = 1"))
+    good = labelled_texts(docs, labels.where("quality = 1"), most=None)
     return resampling.resample(docs, good, 1.0 if share is None else share).drop("text")
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = 10_000) -> DataFrame:
-    """Texts and labels of at most ``most`` labelled documents, chosen by a hash of the id."""
-    chosen = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality")
-              .orderBy(F.xxhash64("doc_id"), "quality").limit(most))
-    return docs.join(F.broadcast(chosen), "doc_id").select("text", F.col("quality").alias("good"))
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int | None = 10_000) -> DataFrame:
+    """Texts and labels of all labelled documents, or of at most ``most``, chosen by a hash of the id."""
+    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality")
+    chosen = (bounded_broadcast(known) if most is None else
+              F.broadcast(known.orderBy(F.xxhash64("doc_id"), "quality").limit(most)))
+    return docs.join(chosen, "doc_id").select("text", F.col("quality").alias("good"))
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from refinery.llm import jobs, resampling
 from refinery.llm.resampling import resample
 from tests.llm.rows import SCHEMA, documents
 
@@ -29,3 +30,11 @@ def test_odd_rows_and_empty_tables(spark):
     assert len(found) == docs.count() and all(r["kept"] for r in found)
     assert not any(r["kept"] for r in resample(docs, docs, 0.0).collect())
     assert resample(docs.limit(0), docs, 0.5).collect() == []
+
+
+def test_all_good_documents_make_the_target(spark, scratch, monkeypatch):
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "concat('text ', id) AS text", "int(id % 12 > 0) AS quality")
+    docs.select("doc_id", "text").write.parquet(f"{scratch}/documents.parquet")
+    docs.select("doc_id", "quality").write.parquet(f"{scratch}/labels.parquet")
+    monkeypatch.setattr(resampling, "resample", lambda docs, target, share: target)
+    assert jobs.resampled_documents(spark, scratch).count() == 11_000
