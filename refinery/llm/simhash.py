@@ -210,8 +210,9 @@ def drop_near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "tex
     for rows that an id can't tell apart: those without one and repeated ids.
     """
     groups = group_near_duplicates(df, doc_id, text, width, distance)
-    kept = groups.where(F.col("doc_id") == F.col("component_id"))
-    by_id = kept.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    by_id = (groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"),
+                                          F.bool_or(F.col("doc_id") == F.col("component_id")).alias("kept"))
+             .where("kept").checkpoint())
     single = bounded_broadcast(by_id.where("n = 1").select(F.col("doc_id").alias("_id")))
     several = bounded_broadcast(by_id.where("n > 1").select(F.col("doc_id").alias("_id")))
     unclear = df.where(named(doc_id).isNull()).unionAll(df.join(several, named(doc_id) == F.col("_id"), "left_semi"))

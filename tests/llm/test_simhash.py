@@ -70,3 +70,11 @@ def test_rows_without_ids_and_empty_table(spark):
     assert sorted((str(r.doc_id), str(r.component_id)) for r in got) == [
         ("7", "7"), ("None", "7"), ("None", "None"), ("None", "None")]
     assert simhash.group_near_duplicates(rows.limit(0)).collect() == []
+
+
+def test_a_repeated_id_keeps_only_the_row_that_is_no_duplicate(spark):
+    rows = spark.createDataFrame([(3, "one two three four"), (5, "one two three four"), (5, "quite another text here"),
+                                  (6, "and a third one of them")], "doc_id bigint, text string")
+    found = simhash.drop_near_duplicates(rows).collect()
+    assert sorted(map(tuple, found)) == [(3, "one two three four"), (5, "quite another text here"),
+                                         (6, "and a third one of them")]
