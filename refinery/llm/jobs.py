@@ -12,12 +12,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm import contamination, lines, ngrams, pages, quality, resampling, shards, simhash, tokens, warc
+from refinery.llm import (contamination, lines, ngrams, packing, pages, quality, resampling, shards, simhash,
+                          targeting, tokens, warc)
 from refinery.operators.join import bounded_broadcast
 from refinery.plans.tables import read_table
 from refinery.workspace import run_folder
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def sha256(text: Column) -> Column:
@@ -132,3 +134,16 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = contamination.find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         sha256(F.array_join("items", ",")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every piece of every document with its place in a sequence of 2048 tokens."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of every document for the benchmark's kind of text, and the 5 % that are drawn by it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    drawn = targeting.draw_like_target(docs, read_table(spark, tables_dir, "benchmark"), percent=5)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
