@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from refinery.operators.aggregate import exact_means, joined_means
+from refinery.operators.aggregate import exact_means, finish_means, joined_means, mean_states, merge_states
 
 
 def _means(spark, rows, digits, weight=None):
@@ -66,9 +66,30 @@ def test_joined_means_null_keys_never_match(spark):
     assert got == {"x": 10.0, "y": 30.0}
 
 
-def test_huge_values_fall_back_to_double_mean(spark):
-    got = _means(spark, [("g", 3e18), ("g", 1e18), ("h", 1e15), ("h", -1e15)], 1)
-    assert got == {"g": 2e18, "h": 0.0}
+def test_values_of_all_sizes_add_up_exactly_in_any_order(spark):
+    groups = [("a", [1e16, 21.25, -1e16, 21.35, 64.0]), ("b", [1e16, 1.0, 1.0]), ("c", [3e18, 1e18]), ("d", [1e15, -1e15]),
+           ("e", [1e25, 0.5, -1e25]), ("f", [2e27, 4e27]), ("g", [1.2345678901234567, 2e20, -2e20]), ("h", [-1e22, -0.05, 1e22])]
+    with localcontext(prec=60):
+        exact = {k: sum(map(Decimal, map(repr, v))) / len(v) for k, v in groups}
+    for turn in range(5):
+        rows = [(k, v) for k, values in groups for v in values[turn % len(values):] + values[:turn % len(values)]]
+        rounded, plain = _means(spark, rows, 1), _means(spark, rows, None)
+        for k, want in exact.items():
+            with localcontext(prec=60):
+                tenth = want.quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+            assert rounded[k] == float(tenth), k
+            assert math.isclose(plain[k], float(want), rel_tol=1e-15), k
+
+
+def test_states_of_parts_merge_into_the_means_of_all(spark):
+    rows = [(str(i % 3), i * 0.35 if i % 5 else None) for i in range(300)] + [("0", 1e17), ("1", math.inf), ("3", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    parts = [mean_states(df.where(f"hash(g, v) % 3 = {i}"), ["g"], {"m": "v"}) for i in (-2, -1, 0, 1, 2)]
+    states = parts[0]
+    for part in parts[1:]:
+        states = states.unionByName(part)
+    merged = finish_means(merge_states(merge_states(states, ["g"], ["m"]), ["g"], ["m"]), ["m"], 1)
+    assert sorted(merged.collect()) == sorted(exact_means(df, ["g"], {"m": "v"}, 1).collect())
 
 
 def test_enrichment_means_equal_under_every_join_plan(spark, sf001):
