@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from refinery.plans import athletes, warehouse
+from refinery.plans import athletes, identity, medals, warehouse
 
 from tests.helpers import assert_same_as_sql, duck
 
@@ -41,6 +41,10 @@ CASES = [
     (warehouse.orders_customer_using_drop, warehouse.ORDERS_CUSTOMER_USING_DROP_SQL),
     (warehouse.events_decode_props, warehouse.EVENTS_DECODE_PROPS_SQL),
     (warehouse.events_json_roundtrip, warehouse.EVENTS_JSON_ROUNDTRIP_SQL),
+    (identity.athlete_dimension, identity.ATHLETE_DIMENSION_SQL),
+    (identity.results_fill_athlete_ids, identity.RESULTS_FILL_ATHLETE_IDS_SQL),
+    (identity.athlete_careers, identity.ATHLETE_CAREERS_SQL),
+    (medals.edition_medal_table, medals.EDITION_MEDAL_TABLE_SQL),
 ]
 
 
