@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,10 @@ from pyspark.sql.types import StructType
 # number of backslashes before b or f is such an escape.
 _SHORT_ESCAPES = {"b": r"\\u0008", "f": r"\\u000c"}
 
+# From the end of the last match on: anything but such a number, strings taken whole, then a
+# number with a fraction or exponent.
+_FRACTION = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?+[0-9]++(?![.eE])|-(?![0-9]))*+)'
+             r"(-?+[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)")
 
 
 def _col(c: Column | str) -> Column:
@@ -47,25 +51,25 @@ def message_value_text(value: Column | str) -> Column:
 
 
 def decode_json(text: Column | str, schema: StructType) -> Column:
-    """Struct of ``schema`` decoded from JSON text; all fields null when undecodable."""
-    return F.from_json(_col(text), schema)
+    """Struct of ``schema`` decoded from JSON text; all fields null when undecodable.
+
+    Numbers with a fraction or exponent are quoted first, so that a string field
+    gets them as written (``1.50``). An integer field takes neither form.
+    """
+    return F.from_json(F.regexp_replace(_col(text), _FRACTION, '$1"$2"'), schema)
 
 
 def is_json_object(text: Column | str) -> Column:
     """True when the text (surrounding white space allowed) is one complete JSON object.
 
     Null, empty text, the JSON ``null``, arrays, scalars, truncated and malformed
-    text are all false, and so is an object followed by other text. The test
-    reads only the object's keys (``json_object_keys``), so it does not depend
-    on the object's fields and costs one pass over the text.
+    text are all false, and so is an object followed by other text. The parser
+    stops after the first value it finds. So the text is read as the first of two
+    elements of an array; the second, a digest of the text, is found in its place
+    only if everything before it was one value.
     """
-    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-    return F.coalesce(t.startswith("{") & t.endswith("}") & F.json_object_keys(t).isNotNull(),
-                      F.lit(False))
-
-
-def decode_messages(df: DataFrame, value: str, schema: StructType,
-                    keep: Iterable[str] = ()) -> DataFrame:
-    """Decode the ``value`` column into the fields of ``schema`` next to ``keep`` columns."""
-    text = message_value_text(value)
-    return df.select(*keep, decode_json(text, schema).alias("_m")).select(*keep, "_m.*")
+    t = F.coalesce(_col(text), F.lit(""))
+    digest = F.sha1(t.cast("binary"))
+    both = F.from_json(F.concat(F.lit("["), t, F.lit(',"'), digest, F.lit('"]')), "array<string>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce(t.rlike(r"^\s*\{") & (F.size(both) == 2) & (F.get(both, F.lit(1)) == digest), F.lit(False))

@@ -81,3 +81,14 @@ def test_encode_keeps_column_order(spark):
     df = spark.createDataFrame([(1, "b", 2)], "z int, a string, m int")
     assert df.select(encode_json(df.columns)).first()[0] == '{"z":1,"a":"b","m":2}'
     assert df.select(encode_json([F.col("m"), "z"])).first()[0] == '{"m":2,"z":1}'
+
+
+def test_only_complete_objects_count_and_numbers_stay_as_written(spark):
+    bad = ['{"s":"a"}{"s":"b"}', '{"s":"a"} junk}', '{"s":"a"},{"x":1}', "{'s':'a'}", '{"s":"a"}]', '{"s":NaN}', '{"s":1,}', "{s:1}"]
+    good = {'{"s":1.50}': "1.50", '{"s":1e2}': "1e2", ' {"s":-0.10E-3,"id":7}\n': "-0.10E-3", '{"s":"1.50 \\"2.0"}': '1.50 "2.0',
+            '{"x":[1.5,-2],"s":"a-1.0b"}': "a-1.0b", '{"s":12,"id":3}': "12", '{"x":"' + "1.5 " * 20000 + '","s":7.0}': "7.0",
+            '{"x":[' + "1.5," * 20000 + '1],"s":false}': "false", '{"s":"{}"}': "{}"}
+    df = spark.createDataFrame([(t,) for t in [*bad, *good]], "t string")
+    got = {r.t: (r.ok, r.s) for r in df.select("t", is_json_object("t").alias("ok"), decode_json("t", SCHEMA)["s"].alias("s")).collect()}
+    assert [got[t][0] for t in bad] == [False] * len(bad)
+    assert {t: got[t] for t in good} == {t: (True, s) for t, s in good.items()}
