@@ -166,10 +166,19 @@ def refine_table(spark: SparkSession, bronze_path: str, silver_path: str,
     return int(obs_in.get["rows"]), rows_out
 
 
-def gold_frame(fact: DataFrame, dim: DataFrame, spec: GoldSpec, run_ts: dt.datetime | None,
-               pairs_observation: Observation | None = None,
-               max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Join ``fact`` and ``dim`` and compute the spec's means per group.
+@dataclass(frozen=True)
+class GoldPairs:
+    """Joined fact and dimension rows, ready to be averaged per group."""
+
+    rows: DataFrame
+    groups: list[str]
+    measures: dict[str, str]
+    weight: str | None
+
+
+def gold_pairs(fact: DataFrame, dim: DataFrame, spec: GoldSpec, pairs_observation: Observation | None = None,
+               max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> GoldPairs:
+    """Join ``fact`` and ``dim`` for the means that ``spec`` asks for.
 
     Text measures are read as lenient numbers; numeric ones are used as they
     are. ``pairs_observation`` receives the number of joined fact-dimension
@@ -201,16 +210,29 @@ def gold_frame(fact: DataFrame, dim: DataFrame, spec: GoldSpec, run_ts: dt.datet
     if pairs_observation is not None:
         n = F.count(F.lit(1)) if weight is None else F.sum("_n")
         pairs = pairs.observe(pairs_observation, F.coalesce(n, F.lit(0)).cast("long").alias("pairs"))
-    groups = list(spec.fact_groups) + list(spec.dim_groups.values())
-    out = exact_means(pairs, groups, {o: F.col(f"_m_{o}") for o in spec.measures},
-                      digits=spec.digits, weight=weight)
+    return GoldPairs(pairs, list(spec.fact_groups) + list(spec.dim_groups.values()),
+                     {o: f"_m_{o}" for o in spec.measures}, weight)
+
+
+def stamped_gold(means: DataFrame, spec: GoldSpec, run_ts: dt.datetime | None) -> DataFrame:
+    """The gold table's columns in order, with the run time."""
     stamp_cols = []
     if spec.time_column:
-        out = out.withColumn(spec.time_column, run_time_literal(run_ts))
+        means = means.withColumn(spec.time_column, run_time_literal(run_ts))
         stamp_cols = [spec.time_column]
+    groups = list(spec.fact_groups) + list(spec.dim_groups.values())
     order = (list(spec.output_order) if spec.output_order
              else groups + list(spec.measures) + stamp_cols)
-    return out.select(*order)
+    return means.select(*order)
+
+
+def gold_frame(fact: DataFrame, dim: DataFrame, spec: GoldSpec, run_ts: dt.datetime | None,
+               pairs_observation: Observation | None = None,
+               max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Join ``fact`` and ``dim`` and compute the spec's means per group (see ``gold_pairs``)."""
+    pairs = gold_pairs(fact, dim, spec, pairs_observation, max_broadcast_bytes)
+    means = exact_means(pairs.rows, pairs.groups, pairs.measures, digits=spec.digits, weight=pairs.weight)
+    return stamped_gold(means, spec, run_ts)
 
 
 def build_gold(spark: SparkSession, layers: Layers, spec: GoldSpec, run_ts: dt.datetime,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _ids = itertools.count()
@@ -36,3 +36,16 @@ def counting(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     """``df`` with a row counter attached; read ``obs.get['rows']`` after an action."""
     obs = Observation(f"{name}_{next(_ids)}")
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
+def finished_folders(spark: SparkSession, path: str, key: str) -> list[int]:
+    """Numbers ``N`` of the finished folders ``key=N`` under ``path``, found by listing folders only."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    done = jvm.org.apache.hadoop.fs.Path
+    names = [st.getPath().getName() for st in fs.listStatus(root)
+             if st.isDirectory() and fs.exists(done(st.getPath(), "_SUCCESS"))]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{key}="))

@@ -29,9 +29,9 @@ _COMMON = {
 }
 
 
-def read_landed_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
+def read_landed_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None,
                     multi_line: bool = True) -> DataFrame:
-    """Read a landed CSV file or folder; infer types only when no schema is given.
+    """Read a landed CSV file or folder, or several of them; infer types only when no schema is given.
 
     ``multi_line=False`` is only for files whose values hold no line breaks.
     """

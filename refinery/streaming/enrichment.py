@@ -25,6 +25,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from refinery.operators.aggregate import exact_means
 from refinery.plans.athletes import publish_results
@@ -51,23 +52,50 @@ def run_snapshots(stream: DataFrame, history_path: str, checkpoint: str,
     return runner.run_to_end(q) if available_now else q
 
 
-def run_fan_out(stream: DataFrame, out_topic: Topic, table_path: str, checkpoint: str,
+def start_fan_out(stream: DataFrame, out_topic: Topic, store: str | sinks.BatchFn, checkpoint: str,
+                  interval: str | None = None, name: str | None = None) -> StreamingQuery:
+    """Start a complete-mode aggregate into an output topic and a table, until the caller stops it.
+
+    ``store`` is a sink such as ``sinks.database``, or the path of a history
+    table. ``interval`` is the time between micro-batches (``"10 seconds"``).
+    """
+    return runner.start(stream, checkpoint, sinks.fan_out(out_topic, store, OUTPUT), "complete", name,
+                        available_now=False, processing_time=interval)
+
+
+def run_fan_out(stream: DataFrame, out_topic: Topic, store: str | sinks.BatchFn, checkpoint: str,
                 name: str | None = None):
-    """Run a complete-mode aggregate into an output topic and the history table."""
-    q = runner.start(stream, checkpoint, sinks.fan_out(out_topic, table_path, OUTPUT),
-                     "complete", name)
+    """The same over what the topic holds now."""
+    q = runner.start(stream, checkpoint, sinks.fan_out(out_topic, store, OUTPUT), "complete", name)
     return runner.run_to_end(q)
 
 
 def run_upsert(stream: DataFrame, table_path: str, checkpoint: str, name: str | None = None,
-               compact_every: int = sinks.DEFAULT_COMPACT_EVERY):
+               compact_every: int = sinks.DEFAULT_COMPACT_EVERY, available_now: bool = True,
+               interval: str | None = None):
     """Run an update-mode aggregate merged into the target table by group key.
 
+    Groups whose averages a micro-batch doesn't change keep their row and its
+    timestamp. Unless ``available_now``, the query runs until the caller stops it.
     ``sinks.read_upserted(spark, table_path, GROUPS)`` reads the table.
     """
-    q = runner.start(stream, checkpoint, sinks.upsert(table_path, GROUPS, compact_every),
-                     "update", name)
-    return runner.run_to_end(q)
+    q = runner.start(stream, checkpoint, sinks.upsert(table_path, GROUPS, compact_every, ("avg_height", "avg_weight")),
+                     "update", name, available_now, interval)
+    return runner.run_to_end(q) if available_now else q
+
+
+def replay_upsert(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str, copy: str) -> None:
+    """Process the last micro-batch of an upsert query again; fail if the table then differs in any row.
+
+    ``copy`` receives the reopened checkpoint.
+    """
+    before = sinks.read_upserted(spark, table_path, GROUPS).checkpoint()
+    runner.reopen_last_batch(spark, checkpoint, copy)
+    run_upsert(stream, table_path, copy)
+    after = sinks.read_upserted(spark, table_path, GROUPS)
+    differing = before.exceptAll(after).count() + after.exceptAll(before).count()
+    if differing:
+        raise RuntimeError(f"the replayed batch changed {differing} rows of {table_path}")
 
 
 def run_quarantine(spark: SparkSession, topic: Topic, path: str, checkpoint: str,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -49,3 +49,25 @@ def start_console(df: DataFrame, checkpoint: str, output_mode: str = "complete",
     if processing_time:
         w = w.trigger(processingTime=processing_time)
     return w.start()
+
+
+def reopen_last_batch(spark: SparkSession, checkpoint: str, copy: str) -> int:
+    """Copy a checkpoint to ``copy`` as it was before the last micro-batch was recorded as done.
+
+    A query started from the copy processes that batch again, as after a crash
+    between writing and recording it. Returns its batch id.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    source, target = hadoop.Path(checkpoint), hadoop.Path(copy)
+    fs = source.getFileSystem(conf)
+    commits = hadoop.Path(source, "commits")
+    done = [int(f.getPath().getName()) for f in fs.listStatus(commits) if f.getPath().getName().isdigit()]
+    if not done:
+        raise ValueError(f"no finished micro-batch in {checkpoint}")
+    paths = [f.getPath() for f in fs.listStatus(source) if f.getPath().getName() != "commits"]
+    fs.mkdirs(hadoop.Path(target, "commits"))
+    for path in [*paths, *(hadoop.Path(commits, str(i)) for i in done if i != max(done))]:
+        folder = hadoop.Path(target, "commits") if path.getParent().getName() == "commits" else target
+        hadoop.FileUtil.copy(fs, path, target.getFileSystem(conf), folder, False, conf)
+    return max(done)

@@ -20,13 +20,15 @@ sink here makes that harmless:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from refinery.functions.json import encode_json
+from refinery.sinks.tables import finished_folders
+from refinery.sources import jdbc
 from refinery.sources.topic import Topic, publish
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -62,8 +64,22 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
             .withColumn("batch_id", F.lit(finished[-1]).cast("long")))
 
 
-def fan_out(topic: Topic, table_path: str, columns: Sequence[str]) -> BatchFn:
-    """Sink sending each batch to ``topic`` as JSON and to the history table."""
+def database(options: Mapping[str, str], table: str, columns: Sequence[str]) -> BatchFn:
+    """Sink writing each batch with its ``batch_id`` to a database table (replaced on replay)."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tagged = batch.select(F.lit(batch_id).cast("long").alias("batch_id"), *columns)
+        jdbc.replace_batch(tagged, options, table, batch_id)
+
+    return write
+
+
+def fan_out(topic: Topic, store: str | BatchFn, columns: Sequence[str]) -> BatchFn:
+    """Sink sending each batch to ``topic`` as JSON and to ``store``.
+
+    ``store`` is another sink, or the path of a history table.
+    """
+    store = history(store) if isinstance(store, str) else store
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -72,7 +88,7 @@ def fan_out(topic: Topic, table_path: str, columns: Sequence[str]) -> BatchFn:
             messages = tagged.select(F.lit(None).cast("string").alias("key"),
                                      encode_json(["batch_id", *columns]).alias("value"))
             publish(messages, topic)
-            batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+            store(batch, batch_id)
         finally:
             batch.unpersist()
 
@@ -80,24 +96,28 @@ def fan_out(topic: Topic, table_path: str, columns: Sequence[str]) -> BatchFn:
 
 
 def _batch_folders(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids with a finished ``batch_id=N`` folder under ``path``, found by listing folders only."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    done = jvm.org.apache.hadoop.fs.Path
-    names = [st.getPath().getName() for st in fs.listStatus(root)
-             if st.isDirectory() and fs.exists(done(st.getPath(), "_SUCCESS"))]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+    return finished_folders(spark, path, "batch_id")
 
 
 DEFAULT_COMPACT_EVERY = 16  # batches between two full writes of an upserted table
 
 
-def upsert(path: str, keys: Sequence[str], compact_every: int = DEFAULT_COMPACT_EVERY) -> BatchFn:
+def _changed(batch: DataFrame, table: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Rows of ``batch`` that are new in ``table`` or differ from it in ``values``."""
+    known = table.select(*[F.col(c).alias(f"_{c}") for c in (*keys, *values)], F.lit(True).alias("_held"))
+    same_key = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    same = F.coalesce("_held", F.lit(False))
+    for v in values:
+        same = same & F.col(v).eqNullSafe(F.col(f"_{v}"))
+    return batch.join(known, same_key, "left").where(~same).select(*batch.columns)
+
+
+def upsert(path: str, keys: Sequence[str], compact_every: int = DEFAULT_COMPACT_EVERY,
+           values: Sequence[str] = ()) -> BatchFn:
     """Sink merging each batch into the keyed table at ``path`` (null key matches null).
 
+    With ``values``, a row that equals the table's in these columns is left as
+    it is, other columns (a time of change, for example) included.
     The batch's rows are written as they are; a replay of the batch replaces
     its folder with the same rows. Every ``compact_every``-th batch then also
     writes the merged table as a new base, so a reader never has to combine
@@ -109,6 +129,8 @@ def upsert(path: str, keys: Sequence[str], compact_every: int = DEFAULT_COMPACT_
     def write(batch: DataFrame, batch_id: int) -> None:
         if "batch_id" in batch.columns:
             raise ValueError("upserted rows must not have a batch_id column")
+        if values and any(b < batch_id for b in _batch_folders(batch.sparkSession, f"{path}/changes")):
+            batch = _changed(batch, read_upserted(batch.sparkSession, path, keys, through=batch_id - 1), keys, values)
         batch.write.mode("overwrite").parquet(f"{path}/changes/batch_id={batch_id}")
         if (batch_id + 1) % compact_every == 0:
             merged = read_upserted(batch.sparkSession, path, keys, through=batch_id)

@@ -155,3 +155,56 @@ def test_console_stream_runs_until_stopped(spark, scratch):
         assert q.isActive and q.lastProgress is not None
     finally:
         q.stop()
+
+
+def test_replayed_upsert_batch_changes_nothing(spark, scratch):
+    athletes, _, topic = _inputs(spark, scratch)
+    stream = es.enrichment_stream(spark, topic, athletes)
+    es.run_upsert(stream, f"{scratch}/t", f"{scratch}/c", compact_every=2)
+    for turn in range(2):
+        es.replay_upsert(spark, stream, f"{scratch}/t", f"{scratch}/c", f"{scratch}/again{turn}")
+    # Every batch brings the same rows, so no average changes after the first that has its group.
+    changes = spark.read.parquet(f"{scratch}/t/changes")
+    assert changes.count() == sinks.read_upserted(spark, f"{scratch}/t", GROUPS).count()
+
+
+def test_database_fan_out_replaces_a_batch_and_runs_until_stopped(spark, scratch):
+    from refinery.sources import jdbc
+    athletes, results, topic = _inputs(spark, scratch)
+    athletes = athletes.where("not isnan(weight)")  # databases store no NaN
+    options = {"url": "jdbc:derby:memory:fan_out_test;create=true", "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    store = sinks.database(options, "agg", OUTPUT)
+    query = es.start_fan_out(es.enrichment_stream(spark, topic, athletes), Topic("out", "files", f"{scratch}/out"),
+                             store, f"{scratch}/c", interval="0 seconds")
+    query.processAllAvailable()
+    assert query.isActive
+    query.stop()
+    rows = jdbc.read_table(spark, options, "agg")
+    last = sinks.latest(rows).persist()
+    assert _rows(last) == _rows(enriched_aggregate(results, athletes))
+    n, top = rows.count(), last.first().batch_id
+    store(last.drop("batch_id"), top)
+    assert rows.count() == n
+
+
+def test_topic_refinement_is_the_same_for_any_order_and_restart(spark, scratch):
+    import datetime as dt
+
+    from refinery.plans.medallion import Layers
+    from refinery.streaming import refinement, runner
+    bio = spark.createDataFrame(BIO, BIO_SCHEMA).withColumn("weight", F.lit("60"))
+    golds = []
+    for order in ("result_id", "-result_id"):
+        root = f"{scratch}/{order}"
+        topic, layers = Topic("r", "files", f"{root}/topic"), Layers(f"{root}/b", f"{root}/s", f"{root}/g")
+        rows = spark.createDataFrame(RESULTS * 2, RESULT_COLS).orderBy(F.expr(order))
+        publish_results(rows.repartition(3), topic)
+        refinement.run_topic_refinement(spark, topic, layers, f"{root}/c")
+        runner.reopen_last_batch(spark, f"{root}/c", f"{root}/again")
+        refinement.run_topic_refinement(spark, topic, layers, f"{root}/again")
+        publish_results(rows, topic)  # delivered again
+        refinement.run_topic_refinement(spark, topic, layers, f"{root}/again")
+        refinement.build_topic_gold(spark, layers, bio, dt.datetime(2024, 12, 20))
+        assert refinement._silver_results(spark, layers).count() == 4
+        golds.append(sorted(map(str, spark.read.parquet(f"{root}/g/avg_stats").collect())))
+    assert golds[0] == golds[1] and golds[0]
