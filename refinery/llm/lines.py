@@ -204,9 +204,9 @@ def _drop_by_join(df: DataFrame, shared: DataFrame, text: str, min_chars: int,
     found = lines.where("key IS NOT NULL").join(shared, "key")
     if keep_first:
         found = found.where(~F.col("own").eqNullSafe(F.col("first")))
-    dropped = found.groupBy("row").agg(F.collect_set("at").alias("_dropped"))
+    dropped = found.groupBy(F.col("row").alias("_of")).agg(F.collect_set("at").alias("_dropped"))
     held = df.withColumn("_row", row)
-    joined = held.join(dropped, held["_row"] == dropped["row"], "left").drop("_row", "row")
+    joined = held.join(dropped, held["_row"] == dropped["_of"], "left").drop("_row", "_of")
     all_lines = F.split(F.coalesce(named(text), F.lit("")), "\n", -1)
     kept = F.when(F.col("_dropped").isNull(), F.coalesce(named(text), F.lit(""))).otherwise(
         F.array_join(F.filter(all_lines, lambda line, at: ~F.array_contains("_dropped", at)), "\n"))

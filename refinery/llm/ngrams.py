@@ -284,7 +284,7 @@ def train_language_model(df: DataFrame, text: str = "text", fetch: bool | None =
     size = texts.agg(F.sum(F.octet_length(named(text))), F.count(F.lit(1))).first()
     n_tokens = (size[0] or 0) // 6 + size[1]
     bits = max(0, int(n_tokens // FILE_TOKENS).bit_length())
-    word_bits = max(0, bits - 3)
+    word_bits = bits
     if not size[1]:
         return LanguageModel(Vocabulary(Files({}, WORDS), 0), Files({}, PAIRS), 0, Files({}, CONTEXTS),
                              discounts([0] * 4), discounts([0] * 4), 1.0, 0)

@@ -27,15 +27,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from refinery.llm.columns import bound_batches, named, utf8
+from refinery.llm.columns import bound_batches, in_parts, named, utf8
 from refinery.llm.tokens import byte_table
 from refinery.workspace import shared_root
 
-#: Chunks of text whose ids a worker keeps; about 40 MB.
-REMEMBERED = 200_000
+#: Chunks of text whose ids a worker keeps; about 120 MB.
+REMEMBERED = 600_000
+#: Bytes of text whose new chunks are encoded at once.
+JOINED = 1 << 21
 #: Lower-case Latin letters, then ASCII marks: such a chunk has two words at most.
-PLAIN = re.compile(r"([a-zà-öø-ÿ]*)([!-/:-@\[-`{-~]*)").fullmatch
+PLAIN = re.compile(r"([a-zß-öø-ÿ]*)([!-/:-@\[-`{-~]*)").fullmatch
 #: Groups in which the pieces of all lengths are numbered.
 GROUPS = 1024
 
@@ -43,27 +46,51 @@ GROUPS = 1024
 class ChunkIds(dict):
     """Ids (as little-endian 32-bit numbers) of the chunks between white space seen so far.
 
-    For vocabularies whose words never reach over white space or differ by case.
+    For vocabularies whose words never reach over white space or differ by case,
+    and that mark the last token of each word.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         tokenizer.encode_special_tokens = True
-        self.encode, self.merge, self.table = tokenizer.encode, tokenizer.model.tokenize, byte_table()
-
-    def __missing__(self, chunk: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
+        self.encode, self.table = tokenizer.encode, byte_table() | {ord(" "): " "}
+        self.words = Tokenizer(tokenizer.model)
+        self.words.pre_tokenizer = WhitespaceSplit()
+        suffix, known = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
+        self.last = np.zeros(max(known.values()) + 1, bool)
+        self.last[[i for token, i in known.items() if token.endswith(suffix)]] = True
+
+    def of(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each whole text."""
+        for part in in_parts(texts, JOINED):
+            chunks = [text.lower().split() for text in part]
+            self.learn({c for text in chunks for c in text if c not in self})
+            for text in chunks:
+                yield b"".join(map(self.__getitem__, text))
+
+    def learn(self, chunks: set[bytes]) -> None:
+        """Encode chunks of one or two plain words all at once, and others one by one."""
+        if len(self) > REMEMBERED:
+            kept = [*self.items()][:REMEMBERED // 2]  # the first that were seen are the most frequent
             self.clear()
-        text = chunk.decode(errors="replace")
-        plain = PLAIN(text)
-        if plain and plain[1] and plain[2]:
-            ids = self[plain[1].encode()] + self[plain[2].encode()]
-        else:
-            found = ([t.id for t in self.merge(chunk.decode("latin-1").translate(self.table))] if plain
-                     else self.encode(text, add_special_tokens=False).ids)
-            ids = np.array(found, "<u4").tobytes()
-        self[chunk] = ids
-        return ids
+            self.update(kept)
+        plain, parts = [], []
+        for chunk in chunks:
+            if found := PLAIN(chunk.decode(errors="replace")):
+                plain.append(chunk)
+                parts.append(" ".join(filter(None, found.groups())))
+            else:
+                ids = self.encode(chunk.decode(errors="replace"), add_special_tokens=False).ids
+                self[chunk] = np.array(ids, "<u4").tobytes()
+        if plain:
+            joined = " ".join(parts).encode().decode("latin-1").translate(self.table)
+            ids = np.array(self.words.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(self.last[ids]) + 1  # of each word
+            ends = 4 * ends[np.cumsum([1 + (" " in p) for p in parts]) - 1]
+            data, start = ids.tobytes(), 0
+            for chunk, end in zip(plain, ends.tolist()):
+                self[chunk] = data[start:end]
+                start = end
 
 
 @lru_cache(maxsize=2)
@@ -78,11 +105,11 @@ def token_pieces(text: Column, tokenizer: str, capacity: int, end: int) -> Colum
 
     @F.arrow_udf("array<struct<start:bigint,length:int,ids_crc32:bigint>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of = _chunk_ids(tokenizer).__getitem__
+        known = _chunk_ids(tokenizer)
         for batch in batches:
             found = []
-            for data in utf8(batch):
-                ids = b"".join(map(ids_of, data.lower().split())) + last
+            for ids in known.of(utf8(batch)):
+                ids += last
                 parts = ((at, ids[at:at + 4 * capacity]) for at in range(0, len(ids), 4 * capacity))
                 found.append([{"start": at // 4, "length": len(part) // 4, "ids_crc32": crc32(part)}
                               for at, part in parts])

@@ -13,7 +13,7 @@ seen, in a table of bounded size.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +22,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
-from tokenizers import Tokenizer, models
+from tokenizers import Regex, Tokenizer, models
+from tokenizers.pre_tokenizers import Split
 
 from refinery.llm.columns import named, with_results
 
@@ -30,6 +31,9 @@ from refinery.llm.columns import named, with_results
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Matches whose ids a worker keeps; about 40 MB.
 REMEMBERED = 200_000
+#: Texts of these characters only (Latin, general punctuation) are split by ``regex``, which is faster.
+#: It classes some newer characters unlike the tokenizers library, which therefore splits all other texts.
+SETTLED = regex.compile(r"[\x00-\u024F\u2010-\u2027]*+").fullmatch
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -78,6 +82,12 @@ def _pieces(model: str) -> Pieces:
     return Pieces(Tokenizer.from_str(model))
 
 
+def splitter() -> Callable[[str], list[str]]:
+    """The function that splits a text by the pattern."""
+    fast, exact = regex.compile(SPLIT).findall, Split(Regex(SPLIT), "isolated").pre_tokenize_str
+    return lambda text: fast(text) if SETTLED(text) else [piece for piece, _ in exact(text)]
+
+
 def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
     """The bytes of each id: its characters, taken back through the byte table."""
     byte_of = {c: b for b, c in byte_table().items()}
@@ -110,7 +120,7 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str
 
     @F.arrow_udf(StructType([StructField(n, ArrayType(IntegerType())) for n in names]))
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces, split = _pieces(model.value), regex.compile(SPLIT).findall
+        pieces, split = _pieces(model.value), splitter()
         for batch in batches:
             sizes, values, places = [0], [b""], [np.zeros(0, np.int32)]
             for text in batch:

@@ -39,3 +39,18 @@ def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     ranks = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     assert tokens.decode(tokens.encode(none, ranks), ranks).collect() == []
+
+
+def test_any_character_gets_the_ids_of_tiktoken(spark):
+    """Newer letters are where pattern libraries differ."""
+    import random
+
+    import tiktoken
+
+    from refinery.llm.jobs import default_ranks
+    ranks, pick = default_ranks(), random.Random(5)
+    own = tiktoken.Encoding("own", pat_str=tokens.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    texts = ["".join(chr(pick.choice([pick.randint(32, 0x24F), pick.randint(0, 0xD7FF), pick.randint(0xE000, 0x10FFFF)]))
+                     for _ in range(pick.randint(1, 60))) for _ in range(12_000)]
+    found = tokens.encode(spark.createDataFrame([(t,) for t in texts], "text string"), ranks)
+    assert [r.text for r in found.collect() if r.ids != own.encode_ordinary(r.text)] == []
