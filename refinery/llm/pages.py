@@ -18,7 +18,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from refinery.llm.columns import named, with_results
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|</?[a-zA-Z!?][^>]*>""", re.S)
+MARKUP = re.compile(r"""<!--.*?(-->|\Z)|<(/?)([a-zA-Z][^\s/>"']*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-zA-Z!?][^>]*+>""", re.S)
 UNFINISHED = re.compile(r"<[a-zA-Z/!?][^>]*\Z")
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
@@ -41,8 +41,10 @@ ENDS = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr
 ENDS = {tag: tuple(map(set, map(str.split, both))) for tag, both in ENDS.items()}
 PARAGRAPH = ({"p"}, set("td th table button".split()))
 
-#: A name that only says what lies inside or beside an element or what it is about, such as has-sidebar or category-cookies.
-BESIDE = re.compile(r"(?<![\w-])(?:has|no|with|without|category|cat|tag|topic)[-_][\w-]+", re.I)
+#: A name that only says what lies inside or beside an element or what it is about, such as has-sidebar, category-cookies
+#: or comment-on-policy, and the name of an article's own header.
+BESIDE = re.compile(r"(?<![\w-])(?:(?:has|no|with|without|category|cat|tag|topic)[-_][\w-]+|[a-z]+[-_](?:about|of|on)[-_][\w-]+"
+                    r"|(?:article|entry|post|story)[-_]?header(?![\w-]))", re.I)
 WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 AROUND = set("""
@@ -52,10 +54,15 @@ AROUND = set("""
     recommended related replies reply respond responses search share sharing sidebar signup social sponsor sponsored
     subscribe subscription toolbar topbar trending widget""".split())
 CONTENT = set("article body content entry main post story text".split())
+#: Elements of running text, and names that mark surroundings but on such an element only say what the text is about.
+PROSE = set("blockquote dd dt figcaption figure h1 h2 h3 h4 h5 h6 li p pre".split())
+SUBJECTS = set("comment consent cookie cookies dialog discussion form header login menu notice notices popup promotion replies "
+               "reply respond responses search share sharing social toolbar trending widget".split())
 #: Names of surroundings that also stand on elements around a whole page, and words that say so of other names.
 WRAPS, WRAPPER = {"form"}, set("container layout outer page wrap wrapper".split())
 #: An element that holds one of these is no part of the surroundings for being a wrapper.
 PARTS = set("aside banner footer header masthead nav navbar sidebar".split())
+ARTICLES = {"article", "main"}
 REMARKS = set("comment comments replies reply".split())
 #: Log-odds that a name gives to content, and the most that each look learned from labelled pages gives.
 NAMED, LEARNED = 5.0, 1.0
@@ -93,9 +100,11 @@ class Node:
 def mark_of(tag: str, names: set[str]) -> int:
     """How far tag and names say that surroundings begin at an element."""
     found = (names | {tag}) & AROUND
+    if tag in PROSE:
+        found -= SUBJECTS
     if tag == "body" or not found:
         return UNMARKED
-    whole = tag in ("article", "main") and found.isdisjoint(REMARKS)
+    whole = tag in ARTICLES and found.isdisjoint(REMARKS)
     return HINTED if whole or found <= WRAPS or not names.isdisjoint(WRAPPER) else MARKED
 
 
@@ -103,6 +112,7 @@ def read_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """The block elements in page order, parents first, and the text blocks with their elements."""
     nodes, blocks = [Node(0, "page")], []
     open_: list[tuple[str, int]] = [("page", 0)]
+    depths: defaultdict[str, list[int]] = defaultdict(list)  # where each tag stands in open_
     words: list[str] = []
     hinted: list[tuple[int, int]] = []
     links = at = 0
@@ -122,18 +132,17 @@ def read_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             blocks.append((open_[-1][1], text))
 
     def close(tags: set[str], within: set[str]) -> None:
-        for depth in range(len(open_) - 1, 0, -1):
-            if open_[depth][0] in tags:
-                end_block()
-                del open_[depth:]
-                return
-            if open_[depth][0] in within:
-                return
+        depth = max((depths[t][-1] for t in tags if depths[t]), default=0)
+        if depth and all(not depths[t] or depths[t][-1] < depth for t in within):
+            end_block()
+            while len(open_) > depth:
+                depths[open_.pop()[0]].pop()
 
-    while found := MARKUP.search(page, at):
+    last = page.rfind(">") + 1  # no markup ends behind it, so none is looked for there
+    while found := MARKUP.search(page, at, last):
         add(page[at:found.start()])
-        at = found.end()
-        slash, tag, rest = found.groups()
+        comment_end, slash, tag, rest = found.groups()
+        at = len(page) if comment_end == "" else found.end()
         tag = (tag or "").lower()
         if not tag:
             continue
@@ -163,21 +172,39 @@ def read_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             nodes.append(Node(above, tag, names, mark))
             if mark == HINTED:
                 hinted.append((len(open_), len(nodes) - 1))
+            depths[tag].append(len(open_))
             open_.append((tag, len(nodes) - 1))
             links = 0
     add(UNFINISHED.sub("", page[at:]))
     end_block()
+    mark_forms(nodes)
     return nodes, blocks
 
 
+def mark_forms(nodes: list[Node]) -> None:
+    """Tell forms to fill in from those around a whole page.
+
+    A form to fill in lies inside an article, or holds no article and less than half of the page's text.
+    """
+    size, holds = [n.text for n in nodes], [n.tag in ARTICLES for n in nodes]
+    for i in range(len(nodes) - 1, 0, -1):
+        size[nodes[i].parent] += size[i]
+        holds[nodes[i].parent] |= holds[i]
+    inside = [False] * len(nodes)
+    for i, node in enumerate(nodes):
+        inside[i] = inside[node.parent] or node.tag in ARTICLES
+        if node.tag == "form" and (inside[i] or not holds[i] and 2 * size[i] < size[0]):
+            node.mark = MARKED
+
+
 def own_labels(nodes: list[Node]) -> list[bool] | None:
     """Which nodes are content, by the only ``article`` or ``main`` element; None without one."""
-    if sum(n.tag in ("article", "main") for n in nodes) != 1:
+    if sum(n.tag in ARTICLES for n in nodes) != 1:
         return None
     labels: list[bool] = []
     for node in nodes:
         inside = bool(labels) and labels[node.parent] and node.mark != MARKED
-        labels.append(inside or node.tag in ("article", "main"))
+        labels.append(inside or node.tag in ARTICLES)
     return labels
 
 
@@ -288,7 +315,8 @@ def train_page_model(pages: DataFrame, page: str = "html", most_pages: int = 200
 def extract_text(df: DataFrame, model: PageModel, page: str = "html", result: str = "text") -> DataFrame:
     """Add the main text of each page: its blocks in page order, with an empty line between them.
 
-    White space inside a block becomes one space. Null and empty pages give an empty text.
+    White space inside a block becomes one space. Null and empty pages give an empty text. Very long pages are
+    read whole, in time in proportion to their length.
     """
     shared = df.sparkSession.sparkContext.broadcast(model)
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import itertools
+import time
 
 import pytest
 
@@ -51,6 +52,33 @@ def test_article_is_found_in_all_makes(spark, model):
     assert {r.page_id: r.text for r in found.collect()} == {i: WANT for i in range(len(MAKES))}
 
 
+@pytest.mark.parametrize("kept", [
+    "<p class=search>About search engines.</p>", "<div class='story-header'><p>About search engines.</p></div>",
+    "<blockquote class=social>About search engines.</blockquote>", "<section id=comment-on-policy><p>About search engines.</p></section>"])
+def test_names_of_subjects_keep_text_of_an_article(model, kept):
+    page = f"<nav><a href=/>Home</a></nav><article><h1>Title</h1><p>Some words of the page.</p>{kept}<p>The end of it.</p></article>"
+    assert model.main_text(page) == "Title\n\nSome words of the page.\n\nAbout search engines.\n\nThe end of it."
+
+
+def test_forms_inside_an_article_are_left_out(model):
+    form = "<form><p>Your mail</p><input></form>"
+    page = "<article><h1>Title</h1><p>Some words.</p>{}<p>The end of it.</p></article>"
+    assert model.main_text(page.format(form)) == "Title\n\nSome words.\n\nThe end of it."
+    division = "<div><div class=content><h1>Title</h1><p>Some words of the page.</p>{}<p>The end of it.</p></div></div>"
+    assert model.main_text(division.format(form)) == "Title\n\nSome words of the page.\n\nThe end of it."
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<a \"", "<p><td><div>", "<p", "<!-- ", "<li><ul>", "<a '\">", "<form>", "<x\"y"])
+def test_time_grows_with_the_page_only(model, piece):
+    start = time.process_time()
+    model.main_text("<article><p>Some words.</p></article>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 60
+
+
+def test_unclosed_comments_hide_the_rest(model):
+    assert model.main_text("<article><p>Some words of the page.</p><!-- <p>no</p> nor this") == "Some words of the page."
+
+
 def test_odd_pages(spark, model):
     rows = [(None,), ("",), ("<",), ("<article>",), ("<article><p>" + "long words " * 50_000 + "</p></article>",),
             ("<div>" * 3000 + "<article><p>deep text here</p></article>",)]
