@@ -37,6 +37,8 @@ from refinery.workspace import shared_root
 SEED = 42
 #: Members of an index node on each level, and node pairs compared at once.
 FAN, CHUNK = 8, 1 << 20
+#: A fingerprint of more than this part of all rows is frequent, so there are fewer frequent ones than this number.
+FREQUENT = 10_000
 
 
 def fingerprint(text: bytes, width: int) -> int:
@@ -178,6 +180,17 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
             .mapInArrow(search, "a bigint, b bigint"))
 
 
+def with_group(rows: DataFrame, groups: DataFrame, total: int) -> DataFrame:
+    """Add the columns of ``groups`` (one row for each ``fingerprint``, with its number of rows ``n``) to ``rows``.
+
+    Rows of frequent fingerprints stay where they are, so copies of one text don't meet in one task.
+    """
+    frequent = F.col("n") * FREQUENT > total
+    common = F.broadcast(groups.where(frequent).drop("n"))
+    rest = rows.join(common.select("fingerprint"), "fingerprint", "left_anti")
+    return rows.join(common, "fingerprint").unionByName(rest.join(groups.where(~frequent).drop("n"), "fingerprint"))
+
+
 def group_near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           width: int = 3, distance: int = 2) -> DataFrame:
     """``doc_id``, ``fingerprint``, ``component_id`` and ``component`` of every row of ``df``.
@@ -193,13 +206,13 @@ def group_near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     shared_root(spark)
     rows = fingerprints(df.select(named(doc_id).alias("doc_id"), named(text).alias("text")),
                         "text", width).select("doc_id", "fingerprint").checkpoint()
-    distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).checkpoint()
+    distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")).checkpoint()
     groups = connected_components(near_links(distinct, distance))
     joined = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
+        "fingerprint", "least", "n", F.coalesce("component", "fingerprint").alias("component"))
     least = joined.groupBy("component").agg(F.min("least").alias("component_id"))
-    ids = joined.join(least, "component").select("fingerprint", "component_id", "component").checkpoint()
-    return rows.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id", "component")
+    ids = joined.join(least, "component").select("fingerprint", "component_id", "component", "n").checkpoint()
+    return with_group(rows, ids, rows.count()).select("doc_id", "fingerprint", "component_id", "component")
 
 
 def drop_near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text",

@@ -78,3 +78,11 @@ def test_a_repeated_id_keeps_only_the_row_that_is_no_duplicate(spark):
     found = simhash.drop_near_duplicates(rows).collect()
     assert sorted(map(tuple, found)) == [(3, "one two three four"), (5, "quite another text here"),
                                          (6, "and a third one of them")]
+
+
+def test_rows_of_frequent_and_rare_fingerprints_get_their_groups(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "FREQUENT", 3)  # more than a third of all rows
+    texts = ["one text that has many copies"] * 9 + ["a second text of three rows"] * 3 + ["and one that stands alone"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in simhash.group_near_duplicates(rows).collect()}
+    assert got == {i: texts.index(t) for i, t in enumerate(texts)}
