@@ -9,9 +9,10 @@ available and is also how an exported topic is replayed.
 
 Publishing is one distributed write: every task sends its own rows and the
 job ends only when all are acknowledged (Kafka) or committed (files).
-Streaming reads start from the earliest record and cap each micro-batch:
-``maxOffsetsPerTrigger`` for Kafka, ``maxFilesPerTrigger`` for files (the
-files are written with at most the cap of records each, so the cap holds).
+Streaming reads start from the earliest record and cap the records of each
+micro-batch: by ``maxOffsetsPerTrigger`` for Kafka, and for files by as many
+files as hold at most that many records, since no file of a topic has more
+than ``Topic.records_per_file``.
 """
 
 from __future__ import annotations
@@ -35,22 +36,30 @@ RECORD_SCHEMA = StructType([
 ])
 
 DEFAULT_MAX_PER_BATCH = 50000  # messages one micro-batch may take
+DEFAULT_PER_FILE = 12500  # several files fill a micro-batch, so that several tasks decode it
 
 
 @dataclass(frozen=True)
 class Topic:
-    """A topic: ``name`` plus either Kafka ``options`` or a files ``path``."""
+    """A topic: ``name`` plus either Kafka ``options`` or a files ``path``.
+
+    ``records_per_file`` is the most records that a file of a files topic
+    holds; it is also the smallest cap that a micro-batch can have.
+    """
 
     name: str
     kind: str = "files"
     path: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    records_per_file: int = DEFAULT_PER_FILE
 
     def __post_init__(self):
         if self.kind not in ("kafka", "files"):
             raise ValueError(f"unknown topic kind {self.kind!r}")
         if self.kind == "files" and not self.path:
             raise ValueError("a files topic needs a path")
+        if self.records_per_file < 1:
+            raise ValueError("records_per_file must be at least 1")
 
 
 def kafka_read_options(topic: Topic, max_per_batch: int | None = DEFAULT_MAX_PER_BATCH,
@@ -63,19 +72,27 @@ def kafka_read_options(topic: Topic, max_per_batch: int | None = DEFAULT_MAX_PER
     return opts
 
 
-def as_records(df: DataFrame, topic: Topic, partitions: int = 4, first_offset: int = 0) -> DataFrame:
+def as_records(df: DataFrame, topic: Topic, partitions: int = 4, first_offset: int = 0,
+               batch_id: int | None = None) -> DataFrame:
     """Give key/value rows the record layout of a files topic.
 
     The record's partition is the writing task's partition (mod ``partitions``)
     and its offset ``first_offset`` plus the row's unique position in the
-    write, so no two records share (partition, offset).
+    write, so no two records share (partition, offset). With ``batch_id``,
+    every task has a partition of its own, and offsets follow from the batch
+    id and the place in the task.
     """
+    partition, offset = F.spark_partition_id() % F.lit(partitions), F.monotonically_increasing_id() + F.lit(first_offset)
+    if batch_id is not None:
+        # The lower 33 bits of a row's unique id are its place in the task.
+        partition = F.spark_partition_id()
+        offset = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + F.lit(batch_id << 33)
     return df.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic.name).alias("topic"),
-        (F.spark_partition_id() % F.lit(partitions)).cast("int").alias("partition"),
-        (F.monotonically_increasing_id() + F.lit(first_offset)).alias("offset"),
+        partition.cast("int").alias("partition"),
+        offset.alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
@@ -91,23 +108,26 @@ def _next_offset(spark: SparkSession, topic: Topic) -> int:
     return 0 if top is None else int(top) + 1
 
 
-def publish(df: DataFrame, topic: Topic, max_records_per_file: int = DEFAULT_MAX_PER_BATCH) -> None:
-    """Send every row of ``df`` (columns key, value) to ``topic`` as one message."""
+def publish(df: DataFrame, topic: Topic, batch_id: int | None = None) -> None:
+    """Send every row of ``df`` (columns key, value) to ``topic`` as one message.
+
+    A stream that publishes its micro-batches passes their ``batch_id``: then
+    the offsets in a files topic follow from it, without a look at what the
+    topic holds. Such a topic takes messages of that stream only.
+    """
     if topic.kind == "kafka":
         (df.select(F.col("key").cast("string"), F.col("value").cast("string"))
            .write.format("kafka").options(**topic.options)
            .option("topic", topic.name).save())
         return
-    records = as_records(df, topic, first_offset=_next_offset(df.sparkSession, topic))
-    (records.write.mode("append")
-        .option("maxRecordsPerFile", str(max_records_per_file)).parquet(topic.path))
+    first = _next_offset(df.sparkSession, topic) if batch_id is None else 0
+    append_records(as_records(df, topic, first_offset=first, batch_id=batch_id), topic)
 
 
-def append_records(records: DataFrame, topic: Topic,
-                   max_records_per_file: int = DEFAULT_MAX_PER_BATCH) -> None:
+def append_records(records: DataFrame, topic: Topic) -> None:
     """Add records that already have the record layout to a files topic."""
     (records.select(*[F.col(f.name).cast(f.dataType) for f in RECORD_SCHEMA.fields])
-        .write.mode("append").option("maxRecordsPerFile", str(max_records_per_file))
+        .write.mode("append").option("maxRecordsPerFile", str(topic.records_per_file))
         .parquet(topic.path))
 
 
@@ -121,19 +141,20 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
 
 
 def read_topic_stream(spark: SparkSession, topic: Topic,
-                      max_per_batch: int = DEFAULT_MAX_PER_BATCH,
-                      files_per_batch: int = 1) -> DataFrame:
-    """The topic as a stream from its earliest record, capped per micro-batch.
+                      max_per_batch: int = DEFAULT_MAX_PER_BATCH) -> DataFrame:
+    """The topic as a stream from its earliest record, at most ``max_per_batch`` records per micro-batch.
 
-    For a files topic each file holds at most ``max_per_batch`` records, so
-    ``files_per_batch`` files keep a micro-batch within
-    ``files_per_batch * max_per_batch`` records.
+    A files topic can't be read in smaller steps than its files, so a cap
+    below ``topic.records_per_file`` raises an error.
     """
     if topic.kind == "kafka":
         return (spark.readStream.format("kafka")
                 .options(**kafka_read_options(topic, max_per_batch)).load())
+    if max_per_batch < topic.records_per_file:
+        raise ValueError(f"files of topic {topic.name!r} hold up to {topic.records_per_file} records, more than the "
+                         f"{max_per_batch} that a micro-batch may take; publish it with fewer records_per_file")
     return (spark.readStream.schema(RECORD_SCHEMA)
-            .option("maxFilesPerTrigger", str(files_per_batch))
+            .option("maxFilesPerTrigger", str(max_per_batch // topic.records_per_file))
             .parquet(topic.path))
 
 

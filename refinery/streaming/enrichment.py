@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from refinery.operators.aggregate import exact_means
+from refinery.operators.aggregate import finish_means, mean_states, merge_states
 from refinery.plans.athletes import publish_results
 from refinery.plans.enrichment import (GROUPS, OUTPUT, classify_records, decode_results,
                                        enriched_aggregate, valid_athletes)
@@ -38,10 +38,9 @@ from refinery.streaming import runner, sinks
 
 
 def enrichment_stream(spark: SparkSession, topic: Topic, athletes: DataFrame,
-                      max_per_batch: int = DEFAULT_MAX_PER_BATCH,
-                      files_per_batch: int = 1) -> DataFrame:
+                      max_per_batch: int = DEFAULT_MAX_PER_BATCH) -> DataFrame:
     """Streaming aggregate of the topic's results with ``athletes`` (already validated)."""
-    records = read_topic_stream(spark, topic, max_per_batch, files_per_batch)
+    records = read_topic_stream(spark, topic, max_per_batch)
     return enriched_aggregate(decode_results(records), athletes)
 
 
@@ -99,14 +98,14 @@ def replay_upsert(spark: SparkSession, stream: DataFrame, table_path: str, check
 
 
 def run_quarantine(spark: SparkSession, topic: Topic, path: str, checkpoint: str,
-                   max_per_batch: int = DEFAULT_MAX_PER_BATCH, files_per_batch: int = 1,
+                   max_per_batch: int = DEFAULT_MAX_PER_BATCH,
                    name: str | None = None):
     """Write every record whose value is not a JSON object, with its raw text.
 
     A separate append-mode query over the same topic, file sink with its own
     checkpoint: exactly once per record.
     """
-    records = read_topic_stream(spark, topic, max_per_batch, files_per_batch)
+    records = read_topic_stream(spark, topic, max_per_batch)
     bad = (classify_records(records).where(F.col("status") == "quarantine")
            .select("partition", "offset", "raw"))
     q = runner.start(bad, checkpoint, None, "append", name, path=path)
@@ -114,17 +113,16 @@ def run_quarantine(spark: SparkSession, topic: Topic, path: str, checkpoint: str
 
 
 def run_batch_sizes(spark: SparkSession, topic: Topic, path: str, checkpoint: str,
-                    max_per_batch: int = DEFAULT_MAX_PER_BATCH, files_per_batch: int = 1):
+                    max_per_batch: int = DEFAULT_MAX_PER_BATCH):
     """Record how many records each micro-batch takes from the topic."""
-    records = read_topic_stream(spark, topic, max_per_batch, files_per_batch)
+    records = read_topic_stream(spark, topic, max_per_batch)
     q = runner.start(records.select("offset"), checkpoint, sinks.batch_sizes(path), "append")
     return runner.run_to_end(q)
 
 
 def refreshing_enrichment(spark: SparkSession, topic: Topic,
                           load_athletes: Callable[[], DataFrame], partials_path: str,
-                          checkpoint: str, max_per_batch: int = DEFAULT_MAX_PER_BATCH,
-                          files_per_batch: int = 1) -> DataFrame:
+                          checkpoint: str, max_per_batch: int = DEFAULT_MAX_PER_BATCH) -> DataFrame:
     """Enrichment that re-reads the athlete side in every micro-batch.
 
     Each batch joins its messages with the athletes as ``load_athletes()``
@@ -132,6 +130,8 @@ def refreshing_enrichment(spark: SparkSession, topic: Topic,
     under its batch id (replaced on replay). The result merges all partials,
     so a batch's rows are enriched with the dimension current when it ran.
     """
+    measures = {"avg_height": "height", "avg_weight": "weight"}
+
     def write(batch: DataFrame, batch_id: int) -> None:
         athletes = load_athletes()
         decoded = decode_results(batch)
@@ -144,14 +144,12 @@ def refreshing_enrichment(spark: SparkSession, topic: Topic,
                                        "sex", F.col("height").cast("double").alias("height"),
                                        F.col("weight").cast("double").alias("weight")),
                        "athlete_id"))
-        pairs.select(*GROUPS, "height", "weight", "_n").write.mode("overwrite").parquet(
-            f"{partials_path}/batch_id={batch_id}")
+        (mean_states(pairs, GROUPS, measures, weight="_n")
+         .write.mode("overwrite").parquet(f"{partials_path}/batch_id={batch_id}"))
 
-    records = read_topic_stream(spark, topic, max_per_batch, files_per_batch)
+    records = read_topic_stream(spark, topic, max_per_batch)
     runner.run_to_end(runner.start(records, checkpoint, write, "append"))
-    allp = spark.read.parquet(partials_path)
-    out = exact_means(allp, GROUPS, {"avg_height": "height", "avg_weight": "weight"},
-                      digits=1, weight="_n")
+    out = finish_means(merge_states(spark.read.parquet(partials_path), GROUPS, measures), measures, digits=1)
     return out.withColumn("timestamp", F.current_timestamp()).select(*OUTPUT)
 
 

@@ -6,7 +6,8 @@ sink here makes that harmless:
 * ``history`` writes the batch's rows to ``{path}/batch_id=N``, replacing
   that folder, so the table holds one snapshot per batch id, never two;
 * ``fan_out`` sends the batch to an output topic (one JSON message per row,
-  the batch id inside the message so consumers can drop a redelivery) and to
+  the batch id inside the message so consumers can drop a redelivery, offsets
+  derived from it so that no batch has to look at the topic) and to
   the history table, computing the batch once (persisted) for both; a
   failing sink fails the query instead of being skipped;
 * ``upsert`` merges the changed groups into a keyed table by writing only
@@ -87,7 +88,7 @@ def fan_out(topic: Topic, store: str | BatchFn, columns: Sequence[str]) -> Batch
             tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
             messages = tagged.select(F.lit(None).cast("string").alias("key"),
                                      encode_json(["batch_id", *columns]).alias("value"))
-            publish(messages, topic)
+            publish(messages, topic, batch_id)
             store(batch, batch_id)
         finally:
             batch.unpersist()

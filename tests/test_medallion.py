@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from refinery.plans import medallion
 from refinery.plans.medallion import ATHLETE_GOLD, Layers
-from refinery.sources.files import read_landed_csv, write_landed_csv
+from refinery.sources.files import inferred_types, read_landed_csv, write_landed_csv
 
 RUN_TS = dt.datetime(2024, 12, 20)
 
@@ -155,3 +155,16 @@ def test_single_line_landing_read_splits_files_and_keeps_rows(spark, scratch, sf
         assert split.count() == customer.count()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_preview_shows_a_bounded_part_of_a_stage(spark, scratch, capsys):
+    spark.createDataFrame(BIO, BIO_SCHEMA).write.parquet(f"{scratch}/bio")
+    assert medallion.preview_table(spark, f"{scratch}/bio", 3) == (3, 10)
+    assert medallion.preview_table(spark, f"{scratch}/bio", 40) == (4, 10)
+    assert "athlete_id" in capsys.readouterr().out
+
+
+def test_inferred_types_follow_the_values(spark, scratch):
+    rows = [(1, "170.5", "7", "x"), (2, "160", None, "3")]
+    write_landed_csv(spark.createDataFrame(rows, "id int, height string, place string, note string"), f"{scratch}/t.csv")
+    assert inferred_types(spark, f"{scratch}/t.csv") == [("id", "int"), ("height", "double"), ("place", "int"), ("note", "string")]

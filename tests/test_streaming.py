@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from refinery.plans.athletes import publish_results
 from refinery.plans.enrichment import GROUPS, OUTPUT, decode_results, enriched_aggregate, valid_athletes
-from refinery.sources.topic import Topic, read_topic
+from refinery.sources.topic import Topic, export_records, read_topic
 from refinery.streaming import enrichment as es
 from refinery.streaming import sinks
 
@@ -18,7 +19,7 @@ from tests.test_medallion import BIO, BIO_SCHEMA, RESULT_COLS, RESULTS
 def _inputs(spark, scratch, copies=30):
     bio = spark.createDataFrame(BIO, BIO_SCHEMA)
     results = spark.createDataFrame(RESULTS * copies, RESULT_COLS)
-    topic = Topic("results", "files", f"{scratch}/topic")
+    topic = Topic("results", "files", f"{scratch}/topic", records_per_file=10)
     publish_results(results.repartition(6), topic)
     return valid_athletes(bio), results, topic
 
@@ -94,7 +95,7 @@ def test_unfinished_folders_are_ignored(spark, scratch):
 def test_restart_counts_every_message_once(spark, scratch):
     bio = valid_athletes(spark.createDataFrame(BIO, BIO_SCHEMA))
     results = spark.createDataFrame(RESULTS * 10, RESULT_COLS)
-    topic = Topic("results", "files", f"{scratch}/topic_r")
+    topic = Topic("results", "files", f"{scratch}/topic_r", records_per_file=7)
     publish_results(results, topic)
 
     def run():
@@ -126,6 +127,51 @@ def test_sink_error_fails_the_query(spark, scratch):
         raise AssertionError("the query should fail")
 
 
+def test_a_batch_takes_no_more_records_than_asked(spark, scratch):
+    _, results, topic = _inputs(spark, scratch)
+    es.run_batch_sizes(spark, topic, f"{scratch}/sizes", f"{scratch}/c", max_per_batch=25)
+    sizes = [r.messages for r in sinks.read_history(spark, f"{scratch}/sizes").collect()]
+    assert sum(sizes) == results.count() and 10 < max(sizes) <= 20  # two files of at most ten records
+    with pytest.raises(ValueError, match="up to 10 records"):
+        es.run_batch_sizes(spark, topic, f"{scratch}/sizes", f"{scratch}/c", max_per_batch=9)
+
+
+def test_fan_out_offsets_are_unique_and_repeat_with_a_batch(spark, scratch):
+    out = Topic("out", "files", f"{scratch}/out")
+    rows = spark.range(40).repartition(3)
+    sink = sinks.fan_out(out, f"{scratch}/table", ["id"])
+    for batch_id in (0, 1, 2):
+        sink(rows, batch_id)
+    ids = read_topic(spark, out).select("partition", "offset")
+    assert ids.count() == ids.distinct().count() == 120
+    sink(rows, 2)  # delivered again
+    ids = read_topic(spark, out).select("partition", "offset")
+    assert ids.count() == 160 and ids.distinct().count() == 120
+
+
+def test_refreshed_athletes_count_from_the_next_batch_on(spark, scratch):
+    athletes, results, topic = _inputs(spark, scratch)
+    calls = []
+
+    def load():
+        calls.append(1)
+        return athletes
+
+    found = es.refreshing_enrichment(spark, topic, load, f"{scratch}/partials", f"{scratch}/c", max_per_batch=20)
+    assert _rows(found) == _rows(enriched_aggregate(results, athletes)) and len(calls) > 1
+    taller = athletes.withColumn("height", F.col("height") + 10)
+    publish_results(results, topic)
+    found = es.refreshing_enrichment(spark, topic, lambda: taller, f"{scratch}/partials", f"{scratch}/c", max_per_batch=20)
+    assert _rows(found) == _rows(enriched_aggregate(results, athletes.withColumn("height", F.col("height") + 5)))
+
+
+def test_replayed_export_equals_the_batch_result(spark, scratch):
+    athletes, results, topic = _inputs(spark, scratch)
+    export_records(read_topic(spark, topic), f"{scratch}/export", 15)
+    es.run_snapshots(es.replay_stream(spark, f"{scratch}/export", athletes), f"{scratch}/h", f"{scratch}/c")
+    assert _rows(sinks.read_latest(spark, f"{scratch}/h")) == _rows(enriched_aggregate(results, athletes))
+
+
 def test_publishing_twice_keeps_record_ids_unique(spark, scratch):
     topic = Topic("t", "files", f"{scratch}/topic_twice")
     rows = spark.createDataFrame([(None, f'{{"i":{i}}}') for i in range(50)], "key string, value string")
