@@ -114,9 +114,12 @@ def _changed(batch: DataFrame, table: DataFrame, keys: Sequence[str], values: Se
 
 
 def upsert(path: str, keys: Sequence[str], compact_every: int = DEFAULT_COMPACT_EVERY,
-           values: Sequence[str] = ()) -> BatchFn:
+           values: Sequence[str] = (), version: Sequence[str] = ()) -> BatchFn:
     """Sink merging each batch into the keyed table at ``path`` (null key matches null).
 
+    With ``version``, the row of a key with the greatest values in these columns
+    stays, however late it arrives; otherwise that of the last batch does.
+
     With ``values``, a row that equals the table's in these columns is left as
     it is, other columns (a time of change, for example) included.
     The batch's rows are written as they are; a replay of the batch replaces
@@ -131,19 +134,21 @@ def upsert(path: str, keys: Sequence[str], compact_every: int = DEFAULT_COMPACT_
         if "batch_id" in batch.columns:
             raise ValueError("upserted rows must not have a batch_id column")
         if values and any(b < batch_id for b in _batch_folders(batch.sparkSession, f"{path}/changes")):
-            batch = _changed(batch, read_upserted(batch.sparkSession, path, keys, through=batch_id - 1), keys, values)
+            batch = _changed(batch, read_upserted(batch.sparkSession, path, keys, batch_id - 1, version), keys, values)
         batch.write.mode("overwrite").parquet(f"{path}/changes/batch_id={batch_id}")
         if (batch_id + 1) % compact_every == 0:
-            merged = read_upserted(batch.sparkSession, path, keys, through=batch_id)
+            merged = read_upserted(batch.sparkSession, path, keys, batch_id, version)
             merged.write.mode("overwrite").parquet(f"{path}/base/batch_id={batch_id}")
 
     return write
 
 
 def read_upserted(spark: SparkSession, path: str, keys: Sequence[str],
-                  through: int | None = None) -> DataFrame:
+                  through: int | None = None, version: Sequence[str] = ()) -> DataFrame:
     """The upserted table: per key the row of the latest batch up to ``through``.
 
+    Pass the ``version`` columns that the table was written with.
+
     Reads the newest base written before ``through`` (or any, when
     ``through`` is None) and only the change folders after it, then keeps
     each key's latest row with one window over the keys.
@@ -162,7 +167,7 @@ def read_upserted(spark: SparkSession, path: str, keys: Sequence[str],
               .parquet(*[f"{path}/changes/batch_id={c}" for c in changes]))
         parts.append(ch.withColumn("batch_id", F.col("batch_id").cast("long")))
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    newest = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in (*version, "batch_id")])
     return (rows.withColumn("_rank", F.row_number().over(newest))
             .where(F.col("_rank") == 1).drop("_rank", "batch_id"))
 
