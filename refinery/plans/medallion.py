@@ -35,9 +35,9 @@ from pyspark.sql.types import StringType, StructType
 from refinery.functions.numbers import lenient_number, strict_number
 from refinery.functions.text import clean_string_columns
 from refinery.operators.aggregate import exact_means
-from refinery.operators.join import DEFAULT_BROADCAST_BYTES, fits_broadcast
+from refinery.operators.join import DEFAULT_BROADCAST_BYTES, bounded_broadcast, fits_broadcast
 from refinery.operators.rows import drop_duplicate_rows, run_time_literal
-from refinery.sinks.tables import counting, observation, write_counted
+from refinery.sinks.tables import counting, finished_folders, observation, write_counted
 from refinery.sources.files import read_landed_csv
 
 
@@ -109,11 +109,33 @@ def _is_missing_path(err: AnalysisException) -> bool:
     return (cond() if cond else None) == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err)
 
 
+ERASED = "_erased"  # ids whose rows must not come back, beside the bronze tables
+
+
+def erased_ids(spark: SparkSession, layers: Layers) -> DataFrame | None:
+    """The ids erased so far, in a column named as the tables' key; None if there are none."""
+    path = layers.path("bronze", ERASED)
+    parts = finished_folders(spark, path, "erasure")
+    return spark.read.parquet(*[f"{path}/erasure={n}" for n in parts]) if parts else None
+
+
+def without_erased(df: DataFrame, erased: DataFrame | None) -> DataFrame:
+    """``df`` without rows of erased ids; rows without an id stay, and so do tables without that column."""
+    if erased is None or erased.columns[0] not in df.columns:
+        return df
+    return df.join(bounded_broadcast(erased), erased.columns[0], "left_anti").select(*df.columns)
+
+
 def land_table(spark: SparkSession, landing_file: str, bronze_path: str,
-               schema: StructType | str | None = None, multi_line: bool = True) -> int:
-    """Landing CSV -> bronze Parquet; returns rows written (all CSV records)."""
-    df = read_landed_csv(spark, landing_file, schema, multi_line)
-    return write_counted(df, bronze_path)
+               schema: StructType | str | None = None, multi_line: bool = True,
+               erased: DataFrame | None = None) -> tuple[int, int]:
+    """Landing CSV -> bronze Parquet; returns (CSV records read, rows written).
+
+    These are equal unless rows of ``erased`` ids are left out.
+    """
+    df, read = counting(read_landed_csv(spark, landing_file, schema, multi_line), "landed")
+    rows = write_counted(without_erased(df, erased), bronze_path)
+    return int(read.get["rows"]), rows
 
 
 def land_tables(spark: SparkSession, landing_dir: str, layers: Layers,
@@ -124,14 +146,15 @@ def land_tables(spark: SparkSession, landing_dir: str, layers: Layers,
 
     A missing landing file fails the run, or with ``skip_missing`` is reported
     as skipped and no bronze table is written for it. ``multi_line=False``
-    lets Spark split large files when no value holds a line break.
+    lets Spark split large files when no value holds a line break. Rows of
+    erased ids (see ``refinery.plans.erasure``) don't land.
     """
-    report = RunReport()
+    report, erased = RunReport(), erased_ids(spark, layers)
     for table in tables:
         src = f"{landing_dir}/{table}.csv"
         try:
-            rows = land_table(spark, src, layers.path("bronze", table), (schemas or {}).get(table),
-                              multi_line)
+            read, rows = land_table(spark, src, layers.path("bronze", table), (schemas or {}).get(table),
+                                    multi_line, erased)
         except AnalysisException as err:
             if not _is_missing_path(err):
                 raise
@@ -141,7 +164,7 @@ def land_tables(spark: SparkSession, landing_dir: str, layers: Layers,
             report.skipped.append(table)
             report.counts.append(StageCount("bronze", table, None, None))
             continue
-        report.counts.append(StageCount("bronze", table, rows, rows))
+        report.counts.append(StageCount("bronze", table, read, rows))
     return report
 
 

@@ -38,6 +38,12 @@ def counting(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether the last write of the table at ``path`` ran to its end."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
 def finished_folders(spark: SparkSession, path: str, key: str) -> list[int]:
     """Numbers ``N`` of the finished folders ``key=N`` under ``path``, found by listing folders only."""
     jvm = spark.sparkContext._jvm
