@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -168,3 +169,11 @@ def test_inferred_types_follow_the_values(spark, scratch):
     rows = [(1, "170.5", "7", "x"), (2, "160", None, "3")]
     write_landed_csv(spark.createDataFrame(rows, "id int, height string, place string, note string"), f"{scratch}/t.csv")
     assert inferred_types(spark, f"{scratch}/t.csv") == [("id", "int"), ("height", "double"), ("place", "int"), ("note", "string")]
+
+
+def test_an_export_is_split_into_files_that_are_parsed_apart(spark, scratch):
+    rows = [(i, f"line {i}\nand the next") for i in range(95)]
+    df = spark.createDataFrame(rows, "id int, note string").coalesce(1)
+    write_landed_csv(df, f"{scratch}/notes.csv", rows_per_file=10)
+    assert len([f for f in os.listdir(f"{scratch}/notes.csv") if f.endswith(".csv")]) == 10
+    assert sorted(map(tuple, read_landed_csv(spark, f"{scratch}/notes.csv").collect())) == rows
