@@ -92,3 +92,9 @@ def test_only_complete_objects_count_and_numbers_stay_as_written(spark):
     got = {r.t: (r.ok, r.s) for r in df.select("t", is_json_object("t").alias("ok"), decode_json("t", SCHEMA)["s"].alias("s")).collect()}
     assert [got[t][0] for t in bad] == [False] * len(bad)
     assert {t: got[t] for t in good} == {t: (True, s) for t, s in good.items()}
+
+
+def test_double_fields_keep_their_fractions(spark):
+    df = spark.createDataFrame([('{"a":170.5,"b":1.50,"c":2}',), ('{"b":"x"}',), (None,)], "v string")
+    found = [r.m and tuple(r.m) for r in df.select(decode_json("v", "a double, b string, c int").alias("m")).collect()]
+    assert found == [(170.5, "1.50", 2), (None, "x", None), None]
