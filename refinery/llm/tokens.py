@@ -13,11 +13,14 @@ seen, in a table of bounded size.
 from __future__ import annotations
 
 import base64
+import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +32,12 @@ from refinery.llm.columns import named, with_results
 
 #: The split pattern published with the rank files.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Matches whose ids a worker keeps; about 40 MB.
+#: Matches in each of the two tables of ids that a worker keeps; about 40 MB a table.
 REMEMBERED = 200_000
-#: Texts of these characters only (Latin, general punctuation) are split by ``regex``, which is faster.
-#: It classes some newer characters unlike the tokenizers library, which therefore splits all other texts.
+#: Texts of these characters only (Latin, general punctuation) are split by ``re``, which is faster.
+#: Python classes some newer characters unlike the tokenizers library, which therefore splits all other texts.
 SETTLED = regex.compile(r"[\x00-\u024F\u2010-\u2027]*+").fullmatch
+SETTLED_CHARACTERS = [chr(c) for c in (*range(0x250), *range(0x2010, 0x2028))]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -62,18 +66,27 @@ def build_tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
 
 
 class Pieces(dict):
-    """Ids (as int32 bytes) of the matches seen so far; an unknown match is encoded."""
+    """Ids (as int32 bytes) of the matches seen lately; an unknown match is encoded.
+
+    A full table becomes the one before, in which matches that come again are
+    found, so that filling up forgets rare matches only.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.merge = tokenizer.model.tokenize
         self.table = byte_table()
+        self.before: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
+            self.before = dict(self)
             self.clear()
-        tokens = self.merge(piece.encode().decode("latin-1").translate(self.table))
-        ids = self[piece] = np.array([t.id for t in tokens], np.int32).tobytes()
+        ids = self.before.get(piece)
+        if ids is None:
+            tokens = self.merge(piece.encode().decode("latin-1").translate(self.table))
+            ids = array("i", [t.id for t in tokens]).tobytes()
+        self[piece] = ids
         return ids
 
 
@@ -82,9 +95,19 @@ def _pieces(model: str) -> Pieces:
     return Pieces(Tokenizer.from_str(model))
 
 
+def settled_pattern() -> str:
+    """The split pattern for settled characters, with its character classes written out, as ``re`` needs them."""
+    pattern = SPLIT.replace(r"(?!\S)", r"(?![^\s])")
+    for name in (r"\p{L}", r"\p{N}", r"\s"):
+        members = "".join(f"\\u{ord(c):04x}" for c in SETTLED_CHARACTERS if regex.fullmatch(name, c))
+        pattern = regex.sub(r"\[[^\]]*\]|" + regex.escape(name), lambda m: (
+            m[0].replace(name, members) if m[0].startswith("[") else f"[{members}]"), pattern)
+    return pattern
+
+
 def splitter() -> Callable[[str], list[str]]:
     """The function that splits a text by the pattern."""
-    fast, exact = regex.compile(SPLIT).findall, Split(Regex(SPLIT), "isolated").pre_tokenize_str
+    fast, exact = re.compile(settled_pattern()).findall, Split(Regex(SPLIT), "isolated").pre_tokenize_str
     return lambda text: fast(text) if SETTLED(text) else [piece for piece, _ in exact(text)]
 
 
@@ -148,11 +171,13 @@ def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "ids",
 
     @F.arrow_udf("binary")
     def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = table.value.__getitem__
+        tokens = pa.array(table.value, pa.large_binary())
         for batch in batches:
-            ends = batch.offsets.to_numpy()
-            values = batch.values.to_numpy(zero_copy_only=False)
-            yield pa.array([b"".join(map(token, values[a:b].tolist()))
-                            for a, b in zip(ends, ends[1:])], pa.binary())
+            found = tokens.take(batch.values)
+            # The bytes of all tokens lie side by side, so a text is the stretch from its first token to its last.
+            lengths = pc.binary_length(found).to_numpy(zero_copy_only=False)
+            ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])[batch.offsets.to_numpy()]
+            data = found.buffers()[2] or pa.py_buffer(b"")
+            yield pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.array(ends, pa.int32()).buffers()[1], data])
 
     return with_results(df, F.struct(joined(named(ids)).alias(decoded)), [decoded])
