@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from refinery.plans.athletes import publish_results
 from refinery.plans.enrichment import GROUPS, OUTPUT, decode_results, enriched_aggregate, valid_athletes
-from refinery.sources.topic import Topic, export_records, read_topic
+from refinery.sources.topic import Topic, export_records, publish, read_topic
 from refinery.streaming import enrichment as es
 from refinery.streaming import sinks
 
@@ -254,3 +254,28 @@ def test_topic_refinement_is_the_same_for_any_order_and_restart(spark, scratch):
         assert refinement._silver_results(spark, layers).count() == 4
         golds.append(sorted(map(str, spark.read.parquet(f"{root}/g/avg_stats").collect())))
     assert golds[0] == golds[1] and golds[0]
+
+
+def test_a_stream_keeps_one_state_partition_for_each_core_and_leaves_the_session_as_it_was(spark, scratch):
+    topic = Topic("results", "files", f"{scratch}/topic_p")
+    publish(spark.createDataFrame([(None, '{"sport":"Judo","athlete_id":1}')], "key string, value string"), topic)
+    athletes = spark.createDataFrame([(1, "Male", 180.0, 80.0)], "athlete_id long, sex string, height double, weight double")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    try:
+        es.run_snapshots(es.enrichment_stream(spark, topic, athletes), f"{scratch}/p/history", f"{scratch}/p/checkpoint")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "150"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(os.listdir(f"{scratch}/p/checkpoint/state/0")) <= spark.sparkContext.defaultParallelism + 1
+    assert [r.avg_height for r in spark.read.parquet(f"{scratch}/p/history").collect()] == [180.0]
+
+
+def test_a_stream_never_collects_its_athletes(spark, scratch):
+    """The rows of a micro-batch are sent to the athletes, not the other way round."""
+    topic = Topic("results", "files", f"{scratch}/topic_b")
+    publish(spark.createDataFrame([(None, '{"athlete_id":1}')], "key string, value string"), topic)
+    athletes = spark.createDataFrame([(1, "Male", 180.0, 80.0)], "athlete_id long, sex string, height double, weight double")
+    plan = es.enrichment_stream(spark, topic, athletes)._jdf.queryExecution().analyzed().toString()
+    hinted = plan[plan.index("ResolvedHint"):] if "ResolvedHint" in plan else plan[plan.index("UnresolvedHint"):]
+    assert plan.count("Hint") == 1 and "StreamingRelation" in hinted
