@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from refinery.llm import contamination, jobs, lines, quality, simhash, tokens
 from refinery.plans.tables import read_table
-from refinery.workspace import run_folder
+from refinery.workspace import run_folder, shared_root
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +44,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token ids; the text is what they decode to."""
+    """Add the token ids; the text is what they decode to.
+
+    The ids are stored before they are decoded. In one pass, each task would
+    need a Python worker for either step, and the memory of both.
+    """
     ranks = jobs.default_ranks()
-    coded = tokens.decode(tokens.encode(docs, ranks), ranks)
+    shared_root(spark)
+    coded = tokens.decode(tokens.encode(docs, ranks).checkpoint(), ranks)
     return coded.withColumn("text", F.col("decoded").cast("string")).drop("decoded")
 
 

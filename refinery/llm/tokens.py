@@ -6,13 +6,14 @@ bytes are written as one printable character each (the byte table), and the
 characters of each id and reverses the table. An id may hold part of a
 character, so bytes are joined first and only then read as UTF-8.
 
-Most matches repeat, so each Python worker keeps the ids of matches it has
-seen, in a table of bounded size.
+Most matches repeat, so each task keeps the ids of matches it has seen, in a
+table of bounded size.
 """
 
 from __future__ import annotations
 
 import base64
+import pickle
 import re
 from array import array
 from collections.abc import Callable, Iterator
@@ -20,7 +21,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ from refinery.llm.columns import named, with_results
 
 #: The split pattern published with the rank files.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Matches in each of the two tables of ids that a worker keeps; about 40 MB a table.
+#: Matches in each of the two tables of ids that a task keeps; about 40 MB a table.
 REMEMBERED = 200_000
 #: Texts of these characters only (Latin, general punctuation) are split by ``re``, which is faster.
 #: Python classes some newer characters unlike the tokenizers library, which therefore splits all other texts.
@@ -89,10 +89,15 @@ class Pieces(dict):
         self[piece] = ids
         return ids
 
+    def forget(self) -> None:
+        """Empty both tables, so that a worker has their memory for its next task, whatever that does."""
+        self.clear()
+        self.before = {}
+
 
 @lru_cache(maxsize=2)
-def _pieces(model: str) -> Pieces:
-    return Pieces(Tokenizer.from_str(model))
+def _pieces(ranks: bytes) -> Pieces:
+    return Pieces(build_tokenizer(pickle.loads(ranks)))
 
 
 def settled_pattern() -> str:
@@ -136,9 +141,9 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str
     text at which each token begins. Null and empty texts get empty arrays;
     special tokens are never made. Texts of any length are encoded whole.
     """
-    tokenizer = build_tokenizer(ranks)
-    model = df.sparkSession.sparkContext.broadcast(tokenizer.to_str())
-    lengths = np.array([*map(len, token_bytes(tokenizer))], np.int32) if starts else None
+    # A worker builds the model from the ranks, which leaves it 30 MB smaller than reading the model as JSON does.
+    model = df.sparkSession.sparkContext.broadcast(pickle.dumps(ranks))
+    lengths = np.array([*map(len, token_bytes(build_tokenizer(ranks)))], np.int32) if starts else None
     names = [ids, starts] if starts else [ids]
 
     @F.arrow_udf(StructType([StructField(n, ArrayType(IntegerType())) for n in names]))
@@ -156,6 +161,7 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str
             ends = pa.array(np.cumsum(sizes), pa.int32())
             arrays = [np.frombuffer(b"".join(values), np.int32), np.concatenate(places)][:len(names)]
             yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, pa.array(a)) for a in arrays], names)
+        pieces.forget()
 
     return with_results(df, encoded(named(text)), names)
 
@@ -175,8 +181,8 @@ def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "ids",
         for batch in batches:
             found = tokens.take(batch.values)
             # The bytes of all tokens lie side by side, so a text is the stretch from its first token to its last.
-            lengths = pc.binary_length(found).to_numpy(zero_copy_only=False)
-            ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])[batch.offsets.to_numpy()]
+            starts = np.frombuffer(found.buffers()[1], np.int64) if len(found) else np.zeros(1, np.int64)
+            ends = starts[batch.offsets.to_numpy()]
             data = found.buffers()[2] or pa.py_buffer(b"")
             yield pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.array(ends, pa.int32()).buffers()[1], data])
 

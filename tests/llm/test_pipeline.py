@@ -32,6 +32,13 @@ def test_each_stage_drops_what_it_should_and_keeps_clean_documents(spark, tmp_pa
         assert found[i].n_chars == len(found[i].text) and found[i].ids
 
 
+def test_encoding_needs_one_python_worker_a_task(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id bigint, text string")
+    coded = corpus_pipeline.encode_text(spark, docs, "")
+    assert {r.doc_id: (r.text, bool(r.ids)) for r in coded.collect()} == {1: ("some text", True), 2: ("", False)}
+    assert coded._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (2, "a b c d"), (3, "x y z"), (3, "p q r s"), (None, "x y z"),
             (None, "k l m"), (None, "k l m"), (None, None), (9, "own text here")]
