@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from refinery.plans.athletes import publish_results
 from refinery.plans.enrichment import GROUPS, OUTPUT, decode_results, enriched_aggregate, valid_athletes
-from refinery.sources.topic import Topic, export_records, publish, read_topic
+from refinery.sources.topic import Topic, export_records, publish, read_topic, read_topic_stream
 from refinery.streaming import enrichment as es
-from refinery.streaming import sinks
+from refinery.streaming import runner, sinks
 
 from tests.test_medallion import BIO, BIO_SCHEMA, RESULT_COLS, RESULTS
 
@@ -117,7 +118,6 @@ def test_sink_error_fails_the_query(spark, scratch):
     def broken(batch, batch_id):
         raise RuntimeError("sink down")
 
-    from refinery.streaming import runner
     q = runner.start(es.enrichment_stream(spark, topic, athletes), f"{scratch}/ckpt_e", broken, "complete")
     try:
         runner.run_to_end(q)
@@ -127,6 +127,24 @@ def test_sink_error_fails_the_query(spark, scratch):
         raise AssertionError("the query should fail")
 
 
+def test_queries_run_together_and_stop_with_a_failing_one(spark, scratch):
+    _, _, topic = _inputs(spark, scratch, copies=1)
+    both = threading.Barrier(2, timeout=60)  # passed only while both queries are in a micro-batch
+
+    def start(name, sink, **options):
+        return runner.start(read_topic_stream(spark, topic), f"{scratch}/ckpt_{name}", sink, **options)
+
+    runner.run_together(*[start(name, lambda batch, batch_id: both.wait()) for name in ("a", "b")])
+
+    def broken(batch, batch_id):
+        raise RuntimeError("sink down")
+
+    endless = start("c", lambda batch, batch_id: None, available_now=False)
+    with pytest.raises(Exception, match="sink down"):
+        runner.run_together(endless, start("d", broken))
+    assert not endless.isActive
+
+
 def test_a_batch_takes_no_more_records_than_asked(spark, scratch):
     _, results, topic = _inputs(spark, scratch)
     es.run_batch_sizes(spark, topic, f"{scratch}/sizes", f"{scratch}/c", max_per_batch=25)
@@ -193,7 +211,6 @@ def test_kafka_options_start_earliest_with_the_cap():
 
 
 def test_console_stream_runs_until_stopped(spark, scratch):
-    from refinery.streaming import runner
     athletes, _, topic = _inputs(spark, scratch, copies=1)
     q = runner.start_console(es.enrichment_stream(spark, topic, athletes), f"{scratch}/ckpt_c", rows=5)
     try:
